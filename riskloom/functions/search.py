@@ -5,7 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType
+
+# Up to this length a compiled scan of a list beats the binary search, which Spark interprets.
+MAX_LINEAR_SEARCH = 64
 
 
 def array_literal(values: Sequence, element_type: DataType) -> Column:
@@ -13,6 +16,11 @@ def array_literal(values: Sequence, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
 
 
+def name_at(names: Sequence[str], index: Column) -> Column:
+    """The name at a 0-based index, or null if there is none."""
+    return F.get(array_literal(names, StringType()), index.cast("int"))
+
+
 def count_at_most(value: Column, cuts: Sequence, cut_type: DataType) -> Column:
     """Count the ascending ``cuts`` that are at most ``value``, by binary search.
 
@@ -26,3 +34,11 @@ def count_at_most(value: Column, cuts: Sequence, cut_type: DataType) -> Column:
         return F.when(value >= F.get(level, node), node * 2 + 1).otherwise(node * 2)
 
     return F.coalesce(F.aggregate(levels, F.lit(0), descend), F.lit(0))
+
+
+def is_among(value: Column, members: Sequence, member_type: DataType) -> Column:
+    """Whether ``value`` is one of the ascending ``members``."""
+    listed = array_literal(members, member_type)
+    if len(members) <= MAX_LINEAR_SEARCH:
+        return F.array_contains(listed, value)
+    return F.get(listed, count_at_most(value, members, member_type) - 1) == value

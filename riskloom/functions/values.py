@@ -26,12 +26,9 @@ def count_cells(test: str, names: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({test.format(quoted(name))})" for name in names))
 
 
-def first_cell(test: str, names: list[str]) -> Column:
-    """Name the first of these columns whose cell passes the test, or give null."""
-    cases = " ".join(
-        f"WHEN {test.format(quoted(name))} THEN {index}" for index, name in enumerate(names)
-    )
-    return F.get(F.lit(list(names)), F.expr(f"CASE {cases} END"))
+def cell_array(names: Iterable[str]) -> Column:
+    """The row's cells in these columns, as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
 def nan_as_null(value: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ModelError
 from riskloom.functions.scores import logistic
+from riskloom.functions.search import name_at
 from riskloom.functions.values import quoted
 from riskloom.models import shapley, trees
 from riskloom.models.shapley import contributions
@@ -93,7 +94,7 @@ def predict_with_each(rows: DataFrame, models: dict[str, TreeModel]) -> DataFram
     each = F.posexplode(margins(rows, list(models.values()))).alias("_model", "margin")
     return (
         rows.select("*", each)
-        .withColumn("model_name", F.lit(list(models))[F.col("_model")])
+        .withColumn("model_name", name_at(list(models), F.col("_model")))
         .withColumn("probability", logistic(F.col("margin")))
         .drop("_model")
     )

@@ -6,14 +6,15 @@ one, never a mixture or half of one.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import ModelError
 from riskloom.models.calibration import CalibratedModel
-from riskloom.models.inference import require_shippable
+from riskloom.models.inference import MAX_MODEL_NODES, require_shippable
 from riskloom.models.sigmoids import Sigmoid
 from riskloom.models.trees import Node, TreeModel
 from riskloom.sources.commits import CommittedTable
@@ -103,15 +104,15 @@ def load_calibrated_model(spark: SparkSession, model_dir: str) -> CalibratedMode
     )
 
 
-def _catalogue(rows: DataFrame) -> dict[str, dict]:
+def _catalogue(rows: DataFrame) -> dict[str, Row]:
     """Read a table with one row per model, in name order."""
     found = rows.take(MAX_MODELS + 1)
     if len(found) > MAX_MODELS:
         raise ModelError(f"Can't load more than {MAX_MODELS} models at once")
-    return dict(sorted((row.model_name, row.asDict()) for row in found))
+    return dict(sorted((row.model_name, row) for row in found))
 
 
-def _bundles(spark: SparkSession, data_dir: str, names: Sequence[str] | None) -> dict[str, dict]:
+def _bundles(spark: SparkSession, data_dir: str, names: Sequence[str] | None) -> dict[str, Row]:
     wanted = F.lit(True) if names is None else F.col("model_name").isin(*names)
     bundles = _catalogue(read_table(spark, data_dir, "model_bundles").where(wanted))
     absent = [name for name in names or () if name not in bundles]
@@ -122,7 +123,7 @@ def _bundles(spark: SparkSession, data_dir: str, names: Sequence[str] | None) ->
 
 def stored_feature_names(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The features of a stored model, in trained order."""
-    return _bundles(spark, data_dir, [name])[name]["feature_names"]
+    return _bundles(spark, data_dir, [name])[name].feature_names
 
 
 def stored_models(
@@ -130,13 +131,21 @@ def stored_models(
 ) -> dict[str, TreeModel]:
     """Load the named models, or all, from the tables ``model_bundles`` and ``model_trees``."""
     bundles = _bundles(spark, data_dir, names)
-    trees = read_table(spark, data_dir, "model_trees").where(F.col("model_name").isin(*bundles))
-    require_shippable(trees.agg(F.sum(F.size("nodes"))).first()[0] or 0)
-    for bundle in bundles.values():
-        bundle["trees"] = []
-    for tree in trees.toArrow().sort_by("tree_no").to_pylist():
-        bundles[tree["model_name"]]["trees"].append(tree["nodes"])
-    return {name: _model_from(bundles[name]) for name in names or bundles}
+    nodes = (
+        read_table(spark, data_dir, "model_trees")
+        .where(F.col("model_name").isin(*bundles))
+        .select("model_name", "tree_no", F.inline("nodes"))
+        .select("model_name", "tree_no", *Node._fields)
+        .take(MAX_MODEL_NODES + 1)
+    )
+    require_shippable(len(nodes))
+    trees = {name: [] for name in names or bundles}
+    for (name, _), members in groupby(sorted(nodes), key=lambda node: node[:2]):
+        trees[name].append(tuple(Node(*node[2:]) for node in members))
+    return {
+        name: TreeModel(tuple(bundles[name].feature_names), bundles[name].base_margin, tuple(own))
+        for name, own in trees.items()
+    }
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str = "main") -> TreeModel:
@@ -151,5 +160,5 @@ def stored_ensemble(spark: SparkSession, data_dir: str) -> CalibratedModel:
         raise ModelError("No stored model has a calibration")
     return CalibratedModel(
         tuple(stored_models(spark, data_dir, list(sigmoids)).values()),
-        tuple(Sigmoid(row["slope_a"], row["offset_b"]) for row in sigmoids.values()),
+        tuple(Sigmoid(row.slope_a, row.offset_b) for row in sigmoids.values()),
     )

@@ -5,32 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import quoted
+from riskloom.functions.values import cell_array, nan_as_null, quoted
 from riskloom.operators.joins import join_lookup
-
-
-def _comparable(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    """SQL for each column in a form in which equal cells are identical."""
-    fractional = {name for name, kind in rows.dtypes if kind in ("double", "float")}
-    return [
-        f"nanvl({quoted(name)}, NULL) + 0D AS {quoted(name)}" if name in fractional else quoted(name)
-        for name in names
-    ]
-
-
-def content_columns(rows: DataFrame) -> list[str]:
-    """Name the columns that decide whether two rows are copies."""
-    return [name for name in rows.columns if name not in ("row_id", "copies")]
-
-
-def content_key(rows: DataFrame, names: Sequence[str]) -> Column:
-    """One value that is equal for copies; as a join key it also matches missing cells."""
-    return F.expr(f"struct({', '.join(_comparable(rows, names))})")
+from riskloom.schema import content_columns
 
 
 def with_comparable_content(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null and -0.0 into 0.0, so that copies fall into one group."""
-    return rows.selectExpr("row_id", *_comparable(rows, content_columns(rows)))
+    """Turn NaN into null and -0.0 into 0.0, so that copies are identical and group together."""
+    columns = [(quoted(name), kind in ("double", "float")) for name, kind in rows.dtypes]
+    return rows.selectExpr(
+        *(f"nanvl({name}, NULL) + 0D AS {name}" if real else name for name, real in columns)
+    )
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:
@@ -49,23 +34,33 @@ def deduplicate(rows: DataFrame) -> DataFrame:
 
 
 def later_copies(rows: DataFrame, distinct: DataFrame) -> DataFrame:
-    """List the rows that ``deduplicate`` dropped, each with its first copy as ``duplicate_of``."""
-    content = content_columns(rows)
-    repeated = distinct.where(F.col("copies") > 1).select(
-        content_key(distinct, content).alias("_content"), F.col("row_id").alias("duplicate_of")
-    )
-    keyed = rows.withColumn("_content", content_key(rows, content))
+    """List the rows of a numeric table that ``deduplicate`` dropped to give ``distinct``.
+
+    Each comes with the id of its first copy as ``duplicate_of``.
+    """
+    content = _content_key(content_columns(rows))
+    repeated = distinct.where("copies > 1").select(content, F.col("row_id").alias("duplicate_of"))
     return (
-        join_lookup(keyed, repeated, ["_content"], spread_by="row_id")
-        .where(F.col("row_id") != F.col("duplicate_of"))
+        join_lookup(rows.select("*", content), repeated, ["_content"], spread_by="row_id")
+        .where("row_id != duplicate_of")
         .drop("_content")
     )
 
 
 def unseen_rows(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Keep the first copy of each candidate whose content is not in ``known``, a distinct table."""
+    """Keep the first copy of each candidate whose content is not in ``known``, in one shuffle."""
     content = content_columns(candidates)
-    firsts = deduplicate(candidates).drop("copies")
-    seen = known.select(content_key(known, content).alias("_content"))
-    keyed = firsts.withColumn("_content", content_key(firsts, content))
-    return keyed.join(seen, "_content", "left_anti").drop("_content")
+    pooled = candidates.withColumn("_known", F.lit(False)).union(
+        known.select(*candidates.columns, F.lit(True))
+    )
+    return (
+        with_comparable_content(pooled)
+        .groupBy(*content)
+        .agg(F.min("row_id").alias("row_id"), F.max("_known").alias("_known"))
+        .where("NOT _known")
+        .select(*candidates.columns)
+    )
+
+
+def _content_key(names: Sequence[str]) -> Column:
+    return F.transform(cell_array(names), nan_as_null).alias("_content")

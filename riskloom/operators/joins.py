@@ -11,6 +11,7 @@ from riskloom.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.riskloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS_PER_SHARE = 4
 
 _CELL_BYTES = 8
 
@@ -35,37 +36,46 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    reread: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is 'inner' or 'left'.
 
     A lookup measured to be small is broadcast. Otherwise both sides are shuffled, and a key with
     more rows than one task should get is salted: its rows scatter by ``spread_by``, a column that
-    differs between them, and its lookup row is copied once per salt. Both inputs are read more
-    than once, so they should be stored tables or cheap views.
+    differs between them, and its lookup row is copied once per salt.
+
+    Both inputs are read more than once, so they should be stored tables or cheap views. Ask for
+    ``reread`` if the result will be too: a shuffled join is then stored instead of repeated.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    joined = _salted_join(rows, lookup, list(keys), spread_by, how)
+    return materialize(joined) if reread else joined
+
 
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str
+) -> DataFrame:
     row_count = rows.count()
     fair_share = max(1.0, row_count / task_count(rows.sparkSession, row_count))
+    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / fair_share).alias("_shares"))
     # Fewer keys than there are tasks can exceed a task's share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        materialize(
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
-            .where(F.col("_salts") > 1)
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1).cast("long"))
+    hot_keys = F.broadcast(materialize(shares.where("_shares > 1")))
+
+    salts = F.coalesce(F.col("_shares") * SALTS_PER_SHARE, F.lit(1))
     draw = F.xxhash64(spread_by)
-    has_null_key = F.exists(F.array(*(F.isnull(key) for key in keys)), lambda flag: flag)
+    cannot_match = F.array_contains(F.array(*map(F.isnull, keys)), True)
     scattered = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.when(has_null_key, draw).otherwise(F.pmod(draw, salts))
+        "_salt", F.when(cannot_match, draw).otherwise(F.pmod(draw, salts))
     )
     copied = lookup.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = scattered.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    # The hint keeps Spark from broadcasting, by its compressed size, what was measured as too big.
+    other_side = copied.drop("_shares").hint("merge")
+    return scattered.drop("_shares").join(other_side, [*keys, "_salt"], how).drop("_salt")

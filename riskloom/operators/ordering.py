@@ -20,7 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.search import array_literal, count_at_most
+from riskloom.functions.search import array_literal, count_at_most, is_among
 from riskloom.functions.values import hash_fraction
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
@@ -63,12 +63,11 @@ class _Slices:
         self.rows = rows.withColumn(_SLICE, number)
 
     def rows_of_cut_groups(self, group: Sequence[str]) -> DataFrame:
-        """Keep the rows whose group also holds one of their slice's two boundaries."""
+        """Keep the rows of the groups that hold a boundary; no other group spans two slices."""
         if not group:
             return self.rows
-        edges = array_literal(self.boundaries, self.key_type[: len(group)])
-        own, number = F.struct(*group), F.col(_SLICE)
-        return self.rows.where((own == F.get(edges, number - 1)) | (own == F.get(edges, number)))
+        cut_groups = [{name: key[name] for name in group} for key in self.boundaries]
+        return self.rows.where(is_among(F.struct(*group), cut_groups, self.key_type[: len(group)]))
 
 
 @dataclass(frozen=True, eq=False)

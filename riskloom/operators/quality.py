@@ -1,26 +1,28 @@
 """Profiles of a transaction table, and the gates that keep bad rows out of training."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import DataQualityError
+from riskloom.functions.search import name_at
 from riskloom.functions.values import (
     FINITE,
     INFINITE,
     MISSING,
+    cell_array,
     check,
     count_cells,
     finite_or_null,
-    first_cell,
     is_labelled,
     nan_as_null,
 )
-from riskloom.operators.duplicates import content_columns, deduplicate, later_copies
+from riskloom.operators.duplicates import deduplicate, later_copies
 from riskloom.operators.features import with_features
 from riskloom.operators.ordering import Total, row_number, with_ordered_columns
-from riskloom.schema import FEATURES, feature_columns, require_columns
+from riskloom.schema import FEATURES, content_columns, feature_columns, require_columns
 from riskloom.sources.scratch import materialize
 
 
@@ -112,7 +114,7 @@ def _with_verdict(batches: DataFrame, counts: DataFrame) -> DataFrame:
 def split_verdicts(
     rows: DataFrame, features: Sequence[str], splits: Sequence[str] = ("train", "test")
 ) -> DataFrame:
-    """Judge each split's features: 'empty', 'missing', 'infinite' or 'passed', tested in turn."""
+    """Grade each split's features: 'empty', 'missing', 'infinite' or 'passed', tested in turn."""
     expected = rows.sparkSession.range(1).select(F.explode(F.lit(list(splits))).alias("split"))
     return _with_verdict(expected, rows.groupBy("split").agg(*_cell_counts(features)))
 
@@ -155,34 +157,35 @@ def upload_verdicts(uploads: DataFrame, upload_rows: DataFrame) -> DataFrame:
     return _with_verdict(uploads.select("upload_id"), counts)
 
 
-def is_usable(measures: Sequence[str]) -> Column:
-    """Whether a row can be trained on: a 0/1 label, finite measures and an amount above -1."""
+def with_usability(rows: DataFrame) -> DataFrame:
+    """Mark as ``usable`` for training the rows with a 0/1 label, finite measures and amount > -1."""
+    measures = feature_columns(rows)
     all_finite = count_cells(FINITE, measures) == len(measures)
-    return is_labelled() & (F.col("amount") > -1) & all_finite
+    usable = is_labelled() & (F.col("amount") > -1) & all_finite
+    return rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def set_aside_rows(history: DataFrame, distinct: DataFrame) -> DataFrame:
     """List whole every row kept out of training, with ``reason`` and the column at fault.
 
-    ``distinct`` is the stored output of ``deduplicate`` for ``history``. A later copy is always a
-    'duplicate'; a first copy is judged by its label, then its measures.
+    ``distinct`` is the stored, deduplicated history with its ``usable`` marks. A later copy is
+    always a 'duplicate'; a first copy is tested by its label, then by its measures.
     """
     measures = feature_columns(history)
 
+    def first_measure(test: Callable[[Column], Column]) -> Column:
+        return name_at(measures, F.array_position(F.transform(cell_array(measures), test), True) - 1)
+
     def fault(reason: str, column_name: Column) -> Column:
         found = F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
         return F.when(column_name.isNotNull(), found)
 
     first_fault = F.coalesce(
         fault("bad_label", F.when(~is_labelled().eqNullSafe(True), "is_fraud")),
-        fault("missing_value", first_cell(MISSING, measures)),
-        fault("infinite_value", first_cell(INFINITE, measures)),
+        fault("missing_value", first_measure(lambda cell: nan_as_null(cell).isNull())),
+        fault("infinite_value", first_measure(lambda cell: F.abs(cell) == math.inf)),
         fault("bad_amount", F.lit("amount")),
     )
-    faulty = (
-        distinct.where(~is_usable(measures).eqNullSafe(True))
-        .withColumn("_fault", first_fault)
-        .select(*history.columns, "_fault.*")
-    )
+    faulty = distinct.where("NOT usable").withColumn("_fault", first_fault)
     repeats = later_copies(history, distinct).withColumn("reason", F.lit("duplicate"))
-    return faulty.unionByName(repeats, allowMissingColumns=True)
+    return faulty.select(*history.columns, "_fault.*").unionByName(repeats, allowMissingColumns=True)

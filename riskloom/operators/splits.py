@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.errors import DataQualityError
@@ -82,8 +82,8 @@ def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     return rows.withColumn("fold", block % folds)
 
 
-def class_balance(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each group's size, time range, class counts and the weight that evens the classes out.
+def class_balance(rows: DataFrame, by: Sequence[str] = (), *extras: Column) -> DataFrame:
+    """Give each group's class counts, any ``extras`` and the weight that evens the classes out.
 
     ``class_weight`` is capped so that a handful of frauds can't dominate a fit.
     """
@@ -91,8 +91,7 @@ def class_balance(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_if(F.col("is_fraud") == 0).alias("negatives"),
         F.count_if(F.col("is_fraud") == 1).alias("positives"),
-        F.min("time_s").alias("first_time"),
-        F.max("time_s").alias("last_time"),
+        *extras,
     )
     ratio = F.try_divide("negatives", "positives")
     capped = F.when(ratio > MAX_CLASS_WEIGHT, MAX_CLASS_WEIGHT).otherwise(ratio)

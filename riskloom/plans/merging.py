@@ -55,7 +55,8 @@ class ResultsTable:
         number = self.register.changes.next_number()
         with scratch_scope():
             winners = materialize(self._newer(uploads.select("file_name", *ARRIVAL_ORDER), number))
-            rows = join_lookup(upload_rows, winners.select("upload_id"), ["upload_id"], "row_id")
+            wanted = winners.select("upload_id")
+            rows = join_lookup(upload_rows, wanted, ["upload_id"], "row_id", reread=True)
             label = fraud_label(F.col("fraud_probability"), fraud_threshold(model))
             scored = predict_batches(rows, model).select(
                 "row_index", "upload_id", "row_id", "fraud_probability", label.alias("fraud_label")

@@ -12,12 +12,12 @@ from riskloom.concurrency import side_by_side
 from riskloom.operators.duplicates import deduplicate
 from riskloom.operators.features import with_features
 from riskloom.operators.quality import (
-    is_usable,
     label_distribution,
     require_clean_features,
     require_labelled_rows,
     set_aside_rows,
     table_profile,
+    with_usability,
 )
 from riskloom.operators.splits import TRAIN_SHARE, with_split
 from riskloom.schema import TIME_ORDER, feature_columns
@@ -51,10 +51,14 @@ def validate_history(history: DataFrame, clean_path: str) -> DataFrame:
     return table_profile(replace_table(deduplicate(history), clean_path))
 
 
+def distinct_history(history: DataFrame) -> DataFrame:
+    """Store the first copy of each row with its ``usable`` mark, which later passes filter on."""
+    return materialize(with_usability(deduplicate(history)))
+
+
 def usable_history(history: DataFrame) -> DataFrame:
-    """Store the first copy of each row that can be trained on."""
-    usable = history.where(is_usable(feature_columns(history)))
-    return materialize(deduplicate(usable).drop("copies"))
+    """The first copy of each row that can be trained on."""
+    return distinct_history(history).where("usable")
 
 
 def featured_split(history: DataFrame, split: str) -> DataFrame:
@@ -69,9 +73,9 @@ def build_training_data(history: DataFrame, train_share: float = TRAIN_SHARE) ->
     Each split is its own batch for the derived features, so no test value leaks into training.
     """
     require_labelled_rows(history)
-    distinct = materialize(deduplicate(history))
-    usable = distinct.where(is_usable(feature_columns(history))).drop("copies")
-    featured = with_features(with_split(usable, train_share), TIME_ORDER, ["split"])
+    distinct = distinct_history(history)
+    divided = with_split(distinct.where("usable"), train_share)
+    featured = with_features(divided, TIME_ORDER, ["split"])
     features = feature_columns(featured)
     rows = materialize(featured.select("row_id", "split", *features, "is_fraud"))
     require_clean_features(rows, features)

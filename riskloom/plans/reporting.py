@@ -1,15 +1,27 @@
-"""The decision report: every transaction with what to do about it."""
+"""The decision report: every transaction, whole, with what to do about it.
+
+It is written as CSV in ``row_id`` order, in place of whatever is at the given path.
+"""
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.decisions import decide
+from riskloom.operators.decisions import decide, with_decisions
 from riskloom.operators.quality import without_nan
+from riskloom.plans.scoring import Model, predict_batches
 from riskloom.sources.csv_writer import write_ordered_csv
 from riskloom.sources.scratch import materialize
 
 
-def write_decision_report(transactions: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
-    """Write the report to ``path`` as CSV in ``row_id`` order, and return its rows."""
-    report = materialize(decide(without_nan(transactions), deliveries))
+def report_on_deliveries(transactions: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
+    """Write the report from the probabilities that another system delivered; return its rows."""
+    report = decide(without_nan(transactions), deliveries)
+    write_ordered_csv(report, path, ["row_id"])
+    return report
+
+
+def report_with_model(upload_rows: DataFrame, model: Model, path: str) -> DataFrame:
+    """Write the report from a model's own probabilities; return its rows."""
+    predicted = materialize(predict_batches(upload_rows, model).select("row_id", "fraud_probability"))
+    report = with_decisions(without_nan(upload_rows).join(predicted, "row_id"))
     write_ordered_csv(report, path, ["row_id"])
     return report

@@ -20,11 +20,10 @@ from riskloom.operators.features import with_features
 from riskloom.operators.quality import without_nan
 from riskloom.operators.ranking import with_rank_scores
 from riskloom.operators.summaries import batch_categories, batch_summary, histogram
-from riskloom.sources.csv_reader import parse_transactions, read_headers
+from riskloom.plans.ingestion import read_csv_folder
 from riskloom.sources.csv_writer import write_annotated_files
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import replace_table
-from riskloom.sources.text_files import read_lines
 
 RESULT_COLUMNS = ("fraud_probability", "rank_score", "risk_category", "fraud_label")
 
@@ -60,26 +59,29 @@ def predict_batches(rows: DataFrame, model: Model, batching: Batching = UPLOADS)
 
 
 def score_batches(
-    rows: DataFrame, model: Model, batching: Batching = UPLOADS, keep: Sequence[str] | None = None
+    rows: DataFrame, model: Model, batching: Batching = UPLOADS, extras: Sequence[str] = ()
 ) -> DataFrame:
-    """Give the columns to ``keep``, by default all, with NaN as null, and the four results.
+    """Give each row's two batching columns, any ``extras`` with NaN as null, and the four results.
 
     Probabilities are stored before they are ranked, so the model runs once per row.
     """
-    kept = predict_batches(rows, model, batching).select(*(keep or rows.columns), "fraud_probability")
+    keys = [name for name in rows.columns if name in batching]
+    predicted = predict_batches(rows, model, batching).select(*keys, *extras, "fraud_probability")
     ranked = with_rank_scores(
-        materialize(without_nan(kept)), "fraud_probability", batching.order, [batching.batch]
+        materialize(without_nan(predicted)), "fraud_probability", batching.order, [batching.batch]
     )
     return ranked.withColumn(
         "fraud_label", fraud_label(F.col("fraud_probability"), fraud_threshold(model))
     )
 
 
-def load_csv_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write a folder's CSV files as the typed table ``transactions``, and list ``rejected_files``."""
-    files = parse_transactions(read_lines(spark, input_dir))
-    replace_table(files.rejected, f"{output_dir}/rejected_files")
-    return replace_table(files.transactions, f"{output_dir}/transactions")
+def score_table(upload_rows: DataFrame, model: Model, path: str) -> DataFrame:
+    """Write the uploaded rows, whole and with the four results, in place of the table at ``path``.
+
+    The results are joined back at the end, so that wide rows stay out of the ranking.
+    """
+    results = score_batches(upload_rows, model).select("row_id", *RESULT_COLUMNS)
+    return replace_table(without_nan(upload_rows).join(results, "row_id"), path)
 
 
 def score_csv_folder(
@@ -91,11 +93,9 @@ def score_csv_folder(
     ``rejected_files``; and per file a ``summary``, its ``categories`` and a ``histogram``.
     """
     model = deployed_model(spark, model_dir, calibrated)
-    lines = read_lines(spark, input_dir)
-    headers = read_headers(lines)
-    files = parse_transactions(lines, headers)
+    files = read_csv_folder(spark, input_dir, output_dir)
     scores = replace_table(
-        score_batches(files.transactions, model, FILES, keep=[*FILES, "time_s", "amount"]),
+        score_batches(files.transactions, model, FILES, ["time_s", "amount"]),
         f"{output_dir}/scores",
     )
     results = scores.select(*FILES, *RESULT_COLUMNS)
@@ -103,8 +103,7 @@ def score_csv_folder(
     side_by_side(
         spark,
         [
-            lambda: write_annotated_files(lines, headers, results, f"{output_dir}/results"),
-            lambda: replace_table(files.rejected, f"{output_dir}/rejected_files"),
+            lambda: write_annotated_files(files, results, f"{output_dir}/results"),
             lambda: replace_table(summary, f"{output_dir}/summary"),
             lambda: replace_table(batch_categories(summary, ["file_id"]), f"{output_dir}/categories"),
             lambda: replace_table(histogram(scores, ["file_id"]), f"{output_dir}/histogram"),

@@ -168,7 +168,10 @@ LABELLED = """
     valid AS (SELECT * FROM labelled_scores WHERE probability BETWEEN 0 AND 1),
     labelled AS (SELECT * FROM valid WHERE is_fraud IN (0, 1))"""
 
-DECISIONS = f"""
+
+def decide(deliveries: str) -> str:
+    """Define ``decisions`` from the delivery that counts for each row."""
+    return f"""
     decisions AS (
         SELECT row_id, scored_at, probability AS fraud_probability,
             round_even((probability * 100) * 100, 0) / 100 AS fraud_percent,
@@ -180,5 +183,8 @@ DECISIONS = f"""
             CASE status WHEN 'Blocked' THEN 'Block transaction immediately'
                 WHEN 'Review' THEN 'Manual review required' ELSE 'No action needed' END
                 AS recommendation
-        FROM outside_scores WHERE probability BETWEEN 0 AND 1
+        FROM {deliveries} WHERE probability BETWEEN 0 AND 1
         QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY scored_at DESC, probability DESC) = 1)"""
+
+
+DECISIONS = decide("outside_scores")

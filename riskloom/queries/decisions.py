@@ -1,21 +1,29 @@
-"""Decisions on uploaded transactions from the probabilities delivered in ``outside_scores``."""
+"""Decisions on uploaded transactions, mostly from the probabilities in ``outside_scores``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.store import stored_model
 from riskloom.operators.decisions import decide, decision_totals, pairing_problems
-from riskloom.plans.reporting import write_decision_report
+from riskloom.plans.reporting import report_on_deliveries, report_with_model
+from riskloom.queries.inputs import read_upload_rows
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_table
 
 
 def _rows_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "upload_rows"), read_table(spark, data_dir, "outside_scores")
+    return read_upload_rows(spark, data_dir), read_table(spark, data_dir, "outside_scores")
 
 
 def decision_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the CSV report that says to block, review or pass each transaction."""
     rows, deliveries = _rows_and_deliveries(spark, data_dir)
-    return write_decision_report(rows, deliveries, output or scratch_folder(spark))
+    return report_on_deliveries(rows, deliveries, output or scratch_folder(spark))
+
+
+def model_decision_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the same report from the deployed model's probabilities, so that no row is unscored."""
+    rows, model = read_upload_rows(spark, data_dir), stored_model(spark, data_dir)
+    return report_with_model(rows, model, output or scratch_folder(spark))
 
 
 def decision_summary_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:

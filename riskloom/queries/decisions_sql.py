@@ -1,11 +1,16 @@
 """The decision queries' results, stated in plain SQL."""
 
-from riskloom.queries.common_sql import DECISIONS, FEATURED_UPLOADS, finite_sum
+from riskloom.queries.common_sql import DECISIONS, FEATURED_UPLOADS, decide, finite_sum, predict
 
 DECIDED_TRANSACTIONS = f"""
 WITH {FEATURED_UPLOADS}, {DECISIONS}
 SELECT * EXCLUDE (scored_at) FROM uploaded LEFT JOIN decisions USING (row_id)"""
 
+MODEL_DECISIONS = f"""
+WITH RECURSIVE {FEATURED_UPLOADS}, {predict("batches")},
+    {decide("(SELECT row_id, probability, NULL AS scored_at FROM batches_predictions)")}
+SELECT * EXCLUDE (scored_at) FROM uploaded JOIN decisions USING (row_id)"""
+
 DECISION_TOTALS = f"""
 WITH {DECISIONS}
 SELECT upload_id, count(*) FILTER (status = 'Blocked') AS blocked_rows,

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import approximate
-from riskloom.queries.evaluation import read_labelled_scores, read_scores
-from riskloom.queries.history import read_history
+from riskloom.queries.inputs import read_history, read_labelled_scores, read_scores
 
 TRAIN_PERCENTS = (50, 60, 70, 80, 90)
 

@@ -8,21 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import fraud_label, prediction
-from riskloom.functions.values import is_probability
 from riskloom.models.sigmoids import sigmoid_report
 from riskloom.operators import metrics, outcomes
 from riskloom.operators.ranking import with_rank_scores
-from riskloom.sources.tables import read_table
-
-
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with a valid probability, labelled or not."""
-    return read_table(spark, data_dir, "labelled_scores").where(is_probability())
-
-
-def read_labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with a valid probability and a valid label."""
-    return metrics.evaluable(read_scores(spark, data_dir))
+from riskloom.queries.inputs import read_labelled_scores, read_scores
 
 
 def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

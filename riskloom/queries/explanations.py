@@ -8,8 +8,7 @@ from riskloom.models import explanations
 from riskloom.models.store import stored_model
 from riskloom.models.trees import TreeModel
 from riskloom.plans.scoring import predict_batches
-from riskloom.queries.history import read_holdout
-from riskloom.queries.uploads import read_upload_rows
+from riskloom.queries.inputs import read_holdout, read_upload_rows
 from riskloom.sources.scratch import materialize
 
 

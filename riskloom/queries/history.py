@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.search import name_at
+from riskloom.functions.values import cell_array
 from riskloom.models.explanations import SAMPLE_SEED, SAMPLE_SIZE
 from riskloom.operators import quality, splits
 from riskloom.operators.duplicates import deduplicate
@@ -11,21 +13,12 @@ from riskloom.operators.metrics import curve_metrics
 from riskloom.operators.ranking import top_rows
 from riskloom.plans import preparation
 from riskloom.plans.merging import TrainingTable
+from riskloom.queries.inputs import read_history, read_upload_rows
 from riskloom.schema import CONTENT, FEATURES, TIME_ORDER
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_table, replace_table
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw history."""
-    return read_table(spark, data_dir, "card_transactions")
-
-
-def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out: the latest fifth of the usable history, with its derived features."""
-    return preparation.featured_split(read_history(spark, data_dir), "test")
-
-
 def _split_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_split(preparation.usable_history(read_history(spark, data_dir)))
 
@@ -60,7 +53,7 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusable_training_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the history rows kept out of training, and list why each is."""
     history = read_history(spark, data_dir)
-    set_aside = quality.set_aside_rows(history, materialize(deduplicate(history)))
+    set_aside = quality.set_aside_rows(history, preparation.distinct_history(history))
     quarantine = replace_table(set_aside, output or scratch_folder(spark))
     return quarantine.select("row_id", "reason", "column_name", "duplicate_of")
 
@@ -82,7 +75,7 @@ def merge_labelled_uploads(spark: SparkSession, data_dir: str, output: str | Non
     """Grow the deduplicated history by the labelled uploaded rows that it doesn't hold yet."""
     table = TrainingTable(spark, output or scratch_folder(spark))
     table.add_history(read_history(spark, data_dir))
-    table.add_uploads(read_table(spark, data_dir, "upload_rows"))
+    table.add_uploads(read_upload_rows(spark, data_dir))
     return table.read()
 
 
@@ -93,7 +86,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each split's size, time range and imbalance, with the capped weight for frauds."""
-    return splits.class_balance(_split_history(spark, data_dir), ["split"])
+    time_range = F.min("time_s").alias("first_time"), F.max("time_s").alias("last_time")
+    return splits.class_balance(_split_history(spark, data_dir), ["split"], *time_range)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +99,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by ROC-AUC and KS how well each feature alone separates the train rows' classes."""
     train = preparation.featured_split(read_history(spark, data_dir), "train")
-    values = train.select("is_fraud", F.posexplode(F.array(*FEATURES)).alias("index", "value"))
+    values = train.select("is_fraud", F.posexplode(cell_array(FEATURES)).alias("index", "value"))
     return curve_metrics(values, "value", ["index"]).select(
-        F.lit(list(FEATURES))[F.col("index")].alias("feature"), "roc_auc", "ks_grouped"
+        name_at(FEATURES, F.col("index")).alias("feature"), "roc_auc", "ks_grouped"
     )
 
 

@@ -46,7 +46,7 @@ FROM (SELECT {present(f"{name}::DOUBLE")} AS cell FROM {table})"""
 
 SET_ASIDE_ROWS = f"""
 WITH {DISTINCT_HISTORY},
-    judged AS (
+    checked AS (
         SELECT row_id, amount, is_fraud,
             nullif(min(row_id) OVER (PARTITION BY {MEASURE_LIST}, is_fraud), row_id) AS duplicate_of,
             CASE {" ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in MEASURES)} END AS missing,
@@ -61,7 +61,7 @@ SELECT row_id,
     CASE reason WHEN 'bad_label' THEN 'is_fraud' WHEN 'missing_value' THEN missing
         WHEN 'infinite_value' THEN infinite WHEN 'bad_amount' THEN 'amount' END AS column_name,
     duplicate_of
-FROM judged WHERE reason IS NOT NULL"""
+FROM checked WHERE reason IS NOT NULL"""
 
 SPLIT_VERDICTS = f"""
 WITH {DISTINCT_HISTORY},

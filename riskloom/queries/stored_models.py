@@ -3,13 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.concurrency import side_by_side
 from riskloom.models import diagnostics, store
 from riskloom.models.inference import predict_with_each
 from riskloom.models.trees import TreeModel
-from riskloom.queries.history import read_holdout
+from riskloom.plans.training import score_holdout
+from riskloom.queries.inputs import read_holdout
 from riskloom.sources.scratch import scratch_folder
 
 
@@ -38,6 +38,13 @@ def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.reliability(read_holdout(spark, data_dir), model, ensemble)
 
 
+def score_holdout_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retune the stored ensemble's threshold on the hold-out, and score the hold-out with it."""
+    model, ensemble = store.stored_model(spark, data_dir), store.stored_ensemble(spark, data_dir)
+    scored, _ = score_holdout(read_holdout(spark, data_dir), model, ensemble)
+    return scored
+
+
 def metrics_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the deployed model's ROC-AUC and log loss as its trees are added, ten at a time."""
     model = store.stored_model(spark, data_dir)

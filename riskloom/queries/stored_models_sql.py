@@ -3,9 +3,11 @@
 from riskloom.queries.common_sql import (
     CALIBRATED_MEAN,
     PREPARED_HISTORY,
+    RISK_CATEGORY,
     confusion,
     evaluate,
     predict,
+    rank_score,
 )
 
 _PREDICTED = f"{PREPARED_HISTORY}, {predict('holdout', 'true')}"
@@ -30,6 +32,19 @@ SELECT kind, least(floor(p * 10), 9)::INTEGER AS bin, count(*) AS row_count,
     sum(is_fraud)::BIGINT AS frauds, avg(p) AS mean_probability, avg(is_fraud) AS fraud_rate
 FROM kinds GROUP BY kind, bin"""
 
+CALIBRATED_HOLDOUT_SCORES = f"""
+WITH RECURSIVE {_PREDICTED},
+    blended AS (
+        SELECT row_id, is_fraud, max(probability) FILTER (model_name = 'main') AS raw_probability,
+            {CALIBRATED_MEAN} AS probability
+        FROM holdout_predictions LEFT JOIN model_sigmoids USING (model_name)
+        GROUP BY row_id, is_fraud),
+    {evaluate("blended", "true", "row_id")}
+SELECT row_id, is_fraud, raw_probability, probability AS calibrated_probability, threshold,
+    {rank_score("probability, row_id")} AS rank_score, {RISK_CATEGORY} AS risk_category,
+    if(probability >= threshold, 'Fraud', 'Safe') AS fraud_label
+FROM blended, figures"""
+
 LEARNING_CURVE = f"""
 WITH RECURSIVE {PREPARED_HISTORY}, {predict("holdout")},
     counts AS (

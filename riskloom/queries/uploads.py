@@ -13,26 +13,16 @@ from riskloom.operators.features import feature_vector, with_features
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.quality import upload_verdicts
 from riskloom.plans.merging import ResultsTable
-from riskloom.plans.scoring import RESULT_COLUMNS, predict_batches, score_batches
-from riskloom.queries.history import read_holdout
+from riskloom.plans.scoring import RESULT_COLUMNS, predict_batches, score_batches, score_table
+from riskloom.queries.inputs import predicted_uploads, read_holdout, read_upload_rows
 from riskloom.schema import DERIVED_FEATURES
 from riskloom.sources.scratch import materialize, scratch_folder
-from riskloom.sources.tables import read_table, replace_table
+from riskloom.sources.tables import read_table
 
 RISKIEST_ROWS = 10
 CATCH_UP_PASSES = 2
 
 
-def read_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of all uploads."""
-    return read_table(spark, data_dir, "upload_rows")
-
-
-def predicted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded rows with their features and their probability under the deployed model."""
-    return predict_batches(read_upload_rows(spark, data_dir), stored_model(spark, data_dir))
-
-
 def _featured_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(read_upload_rows(spark, data_dir), ["row_id"], ["upload_id"])
 
@@ -56,14 +46,14 @@ def aligned_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every uploaded row with its probability, rank score, risk category and fraud label."""
-    scored = score_batches(read_upload_rows(spark, data_dir), stored_model(spark, data_dir))
-    return replace_table(scored, output or scratch_folder(spark))
+    rows, model = read_upload_rows(spark, data_dir), stored_model(spark, data_dir)
+    return score_table(rows, model, output or scratch_folder(spark))
 
 
 def score_uploads_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the uploads with the stored calibrated ensemble instead of the raw model."""
     rows = read_upload_rows(spark, data_dir)
-    scored = score_batches(rows, stored_ensemble(spark, data_dir), keep=["row_id", "upload_id"])
+    scored = score_batches(rows, stored_ensemble(spark, data_dir))
     return scored.withColumnRenamed("fraud_probability", "calibrated_probability").drop("fraud_label")
 
 
@@ -84,6 +74,17 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.histogram(predicted_uploads(spark, data_dir))
 
 
+def upload_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each upload down by risk category, with the frauds flagged in each."""
+    summary = summaries.batch_summary(predicted_uploads(spark, data_dir), ["upload_id"])
+    return summaries.batch_categories(summary, ["upload_id"])
+
+
+def upload_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each upload's own fraud probabilities in 50 bins."""
+    return summaries.histogram(predicted_uploads(spark, data_dir), ["upload_id"])
+
+
 def ranked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all uploaded rows from most to least suspicious, within their upload and overall."""
     columns = ["row_id", "upload_id", "fraud_probability"]
@@ -107,13 +108,12 @@ def riskiest_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the scored row at that position of the upload, or with nulls."""
     requests = read_table(spark, data_dir, "lookup_requests")
-    address, details = ["upload_id", "row_index"], ["row_id", "time_s", "amount"]
-    scored = score_batches(
-        read_upload_rows(spark, data_dir), stored_model(spark, data_dir), keep=address + details
-    )
+    rows, model = read_upload_rows(spark, data_dir), stored_model(spark, data_dir)
+    scored = score_batches(rows, model, extras=["row_index", "time_s", "amount"])
+    address = ["upload_id", "row_index"]
     answers = materialize(scored.join(requests.select(*address).distinct(), address))
     return join_lookup(requests, answers, address, "request_id", "left").select(
-        "request_id", *address, *details, *RESULT_COLUMNS
+        "request_id", *address, "row_id", "time_s", "amount", *RESULT_COLUMNS
     )
 
 

@@ -76,6 +76,19 @@ SELECT bin::INTEGER AS bin, bin / 50 AS lower_edge, (bin + 1) / 50 AS upper_edge
 FROM range(50) AS bins(bin) LEFT JOIN scored ON bin = least(floor(probability * 50), 49)
 GROUP BY bins.bin"""
 
+UPLOAD_CATEGORIES = f"""
+WITH RECURSIVE {SCORED_UPLOADS}
+SELECT upload_id, risk_category, count(*) AS row_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY upload_id) AS share,
+    count(*) FILTER (fraud_label = 'Fraud') AS fraud_count
+FROM scored GROUP BY upload_id, risk_category"""
+
+UPLOAD_BINS = f"""
+WITH RECURSIVE {SCORED_UPLOADS}
+SELECT upload_id, bin::INTEGER AS bin, bin / 50 AS lower_edge, (bin + 1) / 50 AS upper_edge,
+    count(*) FILTER (bins.bin = least(floor(probability * 50), 49)) AS row_count
+FROM scored, range(50) AS bins(bin) GROUP BY upload_id, bins.bin"""
+
 SUSPICION_RANKS = f"""
 WITH RECURSIVE {SCORED_UPLOADS}
 SELECT row_id, upload_id, fraud_probability, fraud_label,

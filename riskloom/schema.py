@@ -22,6 +22,7 @@ DERIVED_FEATURES = (
 FEATURES = (*MEASURES, *DERIVED_FEATURES)
 CONTENT = (*MEASURES, "is_fraud")
 TIME_ORDER = ("time_s", "row_id")
+BOOKKEEPING = ("row_id", "copies", "usable", "split", "fold", "period", "origin")
 
 _MEASURE_FIELDS = ", ".join(f"{name} double" for name in MEASURES)
 TRANSACTION_SCHEMA = f"row_id bigint, {_MEASURE_FIELDS}, is_fraud int"
@@ -33,9 +34,14 @@ LABELLED_SCORE_SCHEMA = (
 )
 
 
+def content_columns(rows: DataFrame) -> list[str]:
+    """Name the columns that describe the transaction itself, and so decide what is a copy."""
+    return [name for name in rows.columns if name not in BOOKKEEPING]
+
+
 def feature_columns(rows: DataFrame) -> list[str]:
-    """Name the columns a model may learn from: all but the id, the label and split markers."""
-    return [name for name in rows.columns if name not in ("row_id", "is_fraud", "split", "fold")]
+    """Name the columns that a model learns from: the content without the label."""
+    return [name for name in content_columns(rows) if name != "is_fraud"]
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], role: str) -> None:

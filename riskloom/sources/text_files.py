@@ -43,9 +43,8 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
             (F.sum("lines").over(earlier_blocks) - 1 - F.col("last")).alias("shift"),
         )
     )
-    return join_lookup(counted, blocks, ["path", "block"], spread_by="counter").selectExpr(
-        "file_id", "counter + shift AS line_no", "line_text"
-    )
+    placed = join_lookup(counted, blocks, ["path", "block"], "counter", reread=True)
+    return placed.selectExpr("file_id", "counter + shift AS line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,8 @@ def start_daily_totals(
     """Score arriving uploads and keep the headline counts per day of arrival.
 
     An upload must arrive within one micro-batch. Its counts go into a ledger under its id, so it
-    counts once however often it comes. Dates are looked up in the table at ``uploads_path`` afresh
-    after each batch, so an upload that is registered there late is counted from then on.
+    counts once even if a later batch brings it again. Dates are looked up in the table at
+    ``uploads_path`` after each batch, so an upload registered there late is counted from then on.
     """
     ledger = KeyedTable(spark, f"{output_dir}/upload_counts", "upload_id")
 

@@ -29,9 +29,7 @@ def start_file_scoring(
     def score(scanned: DataFrame, number: int) -> None:
         files = parse_transactions(number_lines(scanned, input_dir))
         _rejected_files(spark, output_dir).commit(files.rejected, number)
-        _scores(spark, output_dir).commit(
-            score_batches(files.transactions, model, FILES, keep=FILES), number
-        )
+        _scores(spark, output_dir).commit(score_batches(files.transactions, model, FILES), number)
 
     return start_writing(scan_text(spark, input_dir, pace.source_options), score, output_dir, pace)
 

@@ -1,25 +1,52 @@
 """Helpers for comparing results and building small inputs."""
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.schema import MEASURES, TRANSACTION_SCHEMA
+from riskloom.schema import MEASURES
+from riskloom.sources.csv_reader import MEASURE_HEADERS
 
 NAN, INF = math.nan, math.inf
-
-
-def table(spark: SparkSession, rows: list, schema: str, partitions: int = 3) -> DataFrame:
-    """Build a DataFrame from tuples or dicts, spread over several partitions."""
+START = datetime(2024, 3, 1, 23, 59, 58)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def arrow_table(rows: list, schema: str) -> pa.Table:
+    """Build an Arrow table from tuples or dicts."""
     fields = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    arrow = pa.Table.from_pylist(records, to_arrow_schema(fields))
-    return spark.createDataFrame(arrow, fields).repartition(partitions)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """Build a DataFrame from tuples or dicts."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def transaction(row_id: int, **values) -> dict:
@@ -27,8 +54,10 @@ def transaction(row_id: int, **values) -> dict:
     return {"row_id": row_id, "is_fraud": 0} | dict.fromkeys(MEASURES, 1.0) | values
 
 
-def transactions(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    return table(spark, rows, TRANSACTION_SCHEMA)
+def csv_text(rows: list[dict], names: Sequence[str] = (*MEASURE_HEADERS, "Class")) -> str:
+    """A made-up CSV file whose fields are 1 unless given."""
+    lines = [names, *([str(row.get(name, 1)) for name in names] for row in rows)]
+    return "".join(",".join(line) + "\n" for line in lines)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -36,6 +65,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()), key=_sort_key)
 
 
+def pairwise_auc(rows: pd.DataFrame, score: str) -> float:
+    """ROC-AUC by its definition: the share of (fraud, non-fraud) pairs in the right order."""
+    frauds, others = (rows[score][rows.is_fraud == label].to_numpy() for label in (1, 0))
+    return float(np.mean(np.sign(frauds[:, None] - others[None, :]) + 1) / 2)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in the folder."""
     with duckdb.connect() as connection:
@@ -44,7 +79,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
