@@ -7,6 +7,7 @@ from riskloom.functions.scores import log_loss, logistic, probability_bin
 from riskloom.models.calibration import CalibratedModel, calibrated_probability
 from riskloom.models.inference import predict_with_each, probability, staged_margins
 from riskloom.models.trees import TreeModel
+from riskloom.operators.joins import with_every_key
 from riskloom.operators.metrics import CONFUSION_CELLS, curve_metrics, evaluate
 from riskloom.schema import TIME_ORDER
 from riskloom.sources.scratch import materialize
@@ -18,7 +19,8 @@ def compare_models(rows: DataFrame, models: dict[str, TreeModel]) -> DataFrame:
         predict_with_each(rows, models).select("model_name", "probability", *TIME_ORDER, "is_fraud")
     )
     figures = evaluate(predictions, "probability", TIME_ORDER, ["model_name"])
-    return figures.select("model_name", "roc_auc", "pr_auc", "ks", *CONFUSION_CELLS)
+    complete = with_every_key(figures, "model_name", list(models)).fillna(0, CONFUSION_CELLS)
+    return complete.select("model_name", "roc_auc", "pr_auc", "ks", *CONFUSION_CELLS)
 
 
 def learning_curve(rows: DataFrame, model: TreeModel, step: int = 10) -> DataFrame:
@@ -36,7 +38,8 @@ def learning_curve(rows: DataFrame, model: TreeModel, step: int = 10) -> DataFra
     losses = staged.groupBy("tree_count").agg(
         F.avg(log_loss(F.col("margin"), F.col("is_fraud"))).alias("log_loss")
     )
-    return ranking.select("tree_count", "roc_auc").join(losses, "tree_count")
+    curve = ranking.select("tree_count", "roc_auc").join(losses, "tree_count")
+    return with_every_key(curve, "tree_count", counts)
 
 
 def reliability(

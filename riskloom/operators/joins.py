@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -79,3 +79,11 @@ def _salted_join(
     # The hint keeps Spark from broadcasting, by its compressed size, what was measured as too big.
     other_side = copied.drop("_shares").hint("merge")
     return scattered.drop("_shares").join(other_side, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_every_key(summary: DataFrame, key: str, values: Sequence) -> DataFrame:
+    """Give a summary one row for each of a fixed list of keys, with nulls where it had none."""
+    listed = summary.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(values))).alias(key)
+    )
+    return listed.join(summary, key, "left")

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import DEFAULT_THRESHOLD
-from riskloom.functions.values import is_labelled, is_probability
+from riskloom.functions.search import name_at
+from riskloom.functions.values import cell_array, is_labelled, is_probability
+from riskloom.operators.joins import with_every_key
 from riskloom.operators.ordering import (
     Analytic,
     RunningSum,
@@ -121,6 +123,15 @@ def curve_metrics(scores: DataFrame, score: str, by: Sequence[str] = ()) -> Data
     return operating_points(scores, score, by).groupBy(*by).agg(*_curve_figures())
 
 
+def separation_by_column(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give the ``roc_auc`` and ``ks_grouped`` of each ``feature`` taken as a score by itself."""
+    cells = rows.select("is_fraud", F.posexplode(cell_array(names)).alias("index", "value"))
+    figures = curve_metrics(cells, "value", ["index"]).select(
+        name_at(names, F.col("index")).alias("feature"), "roc_auc", "ks_grouped"
+    )
+    return with_every_key(figures, "feature", names)
+
+
 def evaluate(
     scores: DataFrame,
     score: str,

@@ -21,7 +21,9 @@ from riskloom.functions.values import (
 )
 from riskloom.operators.duplicates import deduplicate, later_copies
 from riskloom.operators.features import with_features
+from riskloom.operators.joins import with_every_key
 from riskloom.operators.ordering import Total, row_number, with_ordered_columns
+from riskloom.operators.splits import SPLITS
 from riskloom.schema import FEATURES, content_columns, feature_columns, require_columns
 from riskloom.sources.scratch import materialize
 
@@ -101,30 +103,26 @@ def _cell_counts(features: Sequence[str]) -> list[Column]:
     ]
 
 
-def _with_verdict(batches: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_verdict(counts: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("row_count") == 0, "empty")
         .when(F.col("missing_cells") > 0, "missing")
         .when(F.col("infinite_cells") > 0, "infinite")
         .otherwise("passed")
     )
-    return batches.join(counts, batches.columns, "left").fillna(0).withColumn("verdict", verdict)
+    return counts.fillna(0).withColumn("verdict", verdict)
 
 
-def split_verdicts(
-    rows: DataFrame, features: Sequence[str], splits: Sequence[str] = ("train", "test")
-) -> DataFrame:
+def split_verdicts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Grade each split's features: 'empty', 'missing', 'infinite' or 'passed', tested in turn."""
-    expected = rows.sparkSession.range(1).select(F.explode(F.lit(list(splits))).alias("split"))
-    return _with_verdict(expected, rows.groupBy("split").agg(*_cell_counts(features)))
+    counts = rows.groupBy("split").agg(*_cell_counts(features))
+    return _with_verdict(with_every_key(counts, "split", SPLITS))
 
 
-def require_clean_features(
-    rows: DataFrame, features: Sequence[str], splits: Sequence[str] = ("train", "test")
-) -> None:
-    """Raise DataQualityError, naming the failed test, unless every split passes the gates."""
-    verdicts = {row.split: row for row in split_verdicts(rows, features, splits).collect()}
-    for split in splits:
+def require_clean_features(rows: DataFrame, features: Sequence[str]) -> None:
+    """Raise DataQualityError, naming the failed test, unless both splits pass the gates."""
+    verdicts = {row.split: row for row in split_verdicts(rows, features).collect()}
+    for split in SPLITS:
         found = verdicts[split]
         if found.verdict != "passed":
             raise DataQualityError(
@@ -154,7 +152,7 @@ def upload_verdicts(uploads: DataFrame, upload_rows: DataFrame) -> DataFrame:
         "infinite_cells",
         "backward_steps",
     )
-    return _with_verdict(uploads.select("upload_id"), counts)
+    return _with_verdict(uploads.select("upload_id").join(counts, "upload_id", "left"))
 
 
 def with_usability(rows: DataFrame) -> DataFrame:

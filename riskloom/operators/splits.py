@@ -12,6 +12,7 @@ from riskloom.functions.values import hash_fraction, nan_as_null
 from riskloom.operators.ordering import group_size, row_number, segment_number, with_ordered_columns
 from riskloom.schema import TIME_ORDER
 
+SPLITS = ("train", "test")
 TRAIN_SHARE = 0.8
 MAX_CLASS_WEIGHT = 100.0
 FOLDS = 3

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.search import name_at
-from riskloom.functions.values import cell_array
 from riskloom.models.explanations import SAMPLE_SEED, SAMPLE_SIZE
 from riskloom.operators import quality, splits
 from riskloom.operators.duplicates import deduplicate
 from riskloom.operators.features import with_features
-from riskloom.operators.metrics import curve_metrics
+from riskloom.operators.metrics import separation_by_column
 from riskloom.operators.ranking import top_rows
 from riskloom.plans import preparation
 from riskloom.plans.merging import TrainingTable
@@ -99,10 +97,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by ROC-AUC and KS how well each feature alone separates the train rows' classes."""
     train = preparation.featured_split(read_history(spark, data_dir), "train")
-    values = train.select("is_fraud", F.posexplode(cell_array(FEATURES)).alias("index", "value"))
-    return curve_metrics(values, "value", ["index"]).select(
-        name_at(FEATURES, F.col("index")).alias("feature"), "roc_auc", "ks_grouped"
-    )
+    return separation_by_column(train, FEATURES)
 
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:

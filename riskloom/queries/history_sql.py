@@ -114,4 +114,5 @@ WITH {PREPARED_HISTORY},
         UNPIVOT (SELECT * FROM prepared WHERE split = 'train') ON {", ".join(FEATURES)}
         INTO NAME feature VALUE probability),
     {evaluate("cells", "feature", "row_id")}
-SELECT grp AS feature, roc_auc, ks_grouped FROM figures"""
+SELECT feature, roc_auc, ks_grouped
+FROM unnest({list(FEATURES)}) AS features(feature) LEFT JOIN figures ON grp = feature"""

@@ -15,7 +15,8 @@ _PREDICTED = f"{PREPARED_HISTORY}, {predict('holdout', 'true')}"
 MODEL_COMPARISON = f"""
 WITH RECURSIVE {_PREDICTED}, {evaluate("holdout_predictions", "model_name", "time_s, row_id")}
 SELECT model_name, roc_auc, pr_auc, ks, {confusion("probability >= 0.5")}
-FROM holdout_predictions JOIN figures ON grp = model_name GROUP BY model_name, roc_auc, pr_auc, ks"""
+FROM model_bundles LEFT JOIN holdout_predictions USING (model_name) LEFT JOIN figures ON grp = model_name
+GROUP BY model_name, roc_auc, pr_auc, ks"""
 
 HOLDOUT_PREDICTIONS = f"""
 WITH RECURSIVE {_PREDICTED} SELECT model_name, row_id, margin, probability FROM holdout_predictions"""
@@ -57,4 +58,5 @@ WITH RECURSIVE {PREPARED_HISTORY}, {predict("holdout")},
         GROUP BY tree_count, row_id, is_fraud, base_margin),
     {evaluate("staged", "tree_count", "row_id")}
 SELECT tree_count, roc_auc, avg(-ln(if(is_fraud = 1, probability, 1 - probability))) AS log_loss
-FROM staged JOIN figures ON grp = tree_count GROUP BY tree_count, roc_auc"""
+FROM counts LEFT JOIN staged USING (tree_count) LEFT JOIN figures ON grp = tree_count
+GROUP BY tree_count, roc_auc"""
