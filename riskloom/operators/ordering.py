@@ -25,6 +25,7 @@ from riskloom.functions.values import hash_fraction
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 500
 MAX_SLICES = 65_536
 SAMPLED_KEYS_PER_SLICE = 100
 MAX_SAMPLED_KEYS = 1_000_000
@@ -33,13 +34,14 @@ _SLICE = "_slice"
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
-    """How many tasks should share ``row_count`` rows: all cores, and more once tasks get large."""
+    """How many tasks should share the rows: one per core, unless that makes them tiny or too large."""
     rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
-    return min(wanted, MAX_SLICES)
+    useful_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    return min(max(2, useful_cores, math.ceil(row_count / rows_per_task)), MAX_SLICES)
 
 
 def _spark_order(key: tuple) -> list[tuple]:
+    """A Python sort key that orders values as Spark does: null first and NaN last."""
     return [(0,) if part is None else (2,) if part != part else (1, part) for part in key]
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from riskloom.errors import DataQualityError
 from riskloom.functions.search import name_at
 from riskloom.functions.values import (
-    FINITE,
     INFINITE,
     MISSING,
     cell_array,
@@ -36,7 +35,8 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 
 def require_labelled_rows(rows: DataFrame) -> None:
-    """Raise unless the table has a label column and at least one row."""
+    """Raise unless the table has an id column, a label column and at least one row."""
+    require_columns(rows, ["row_id"], "the id")
     require_columns(rows, ["is_fraud"], "the label")
     if rows.isEmpty():
         raise DataQualityError("The transaction table is empty")
@@ -157,8 +157,7 @@ def upload_verdicts(uploads: DataFrame, upload_rows: DataFrame) -> DataFrame:
 
 def with_usability(rows: DataFrame) -> DataFrame:
     """Mark as ``usable`` for training the rows with a 0/1 label, finite measures and amount > -1."""
-    measures = feature_columns(rows)
-    all_finite = count_cells(FINITE, measures) == len(measures)
+    all_finite = F.forall(cell_array(feature_columns(rows)), lambda cell: F.abs(cell) < math.inf)
     usable = is_labelled() & (F.col("amount") > -1) & all_finite
     return rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
 

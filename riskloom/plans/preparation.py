@@ -20,7 +20,7 @@ from riskloom.operators.quality import (
     with_usability,
 )
 from riskloom.operators.splits import TRAIN_SHARE, with_split
-from riskloom.schema import TIME_ORDER, feature_columns
+from riskloom.schema import TIME_ORDER, content_columns, feature_columns
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import replace_table
 
@@ -73,6 +73,7 @@ def build_training_data(history: DataFrame, train_share: float = TRAIN_SHARE) ->
     Each split is its own batch for the derived features, so no test value leaks into training.
     """
     require_labelled_rows(history)
+    history = history.select("row_id", *content_columns(history))
     distinct = distinct_history(history)
     divided = with_split(distinct.where("usable"), train_share)
     featured = with_features(divided, TIME_ORDER, ["split"])

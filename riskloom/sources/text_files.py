@@ -1,21 +1,25 @@
 """Text files as a table of numbered lines: ``file_id``, ``line_no`` (from 0) and ``line_text``.
 
 A file's id is its path below the input folder. Large files are read block by block in parallel.
+A file too large for one writer, or for one compressed stream, can also come cut at line ends into
+pieces: a folder whose name ends in ``.pieces`` is read as one file, its pieces in name order.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.errors import InputError
 from riskloom.operators.joins import join_lookup
 from riskloom.sources.filesystem import locate
 from riskloom.sources.scratch import materialize
 
+PIECE_NAME = r"(?<=\.pieces)/[^/]+$"
 
-def scan_text(spark: SparkSession, folder: str, stream_options: dict | None = None) -> DataFrame:
-    """Scan the lines of all files below a folder; as a stream if ``stream_options`` are given."""
-    reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
+
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Scan all files below a folder into ``line_text``, with the ``path`` and ``block`` it is in."""
     try:
         text = reader.text(folder, recursiveFileLookup=True)
     except AnalysisException as error:
@@ -32,16 +36,12 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     is stored at once, because another scan might divide the files differently.
     """
     counted = materialize(scanned.withColumn("counter", F.monotonically_increasing_id()))
-    earlier_blocks = Window.partitionBy("path").orderBy("block")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("path", "block"))
     blocks = materialize(
         counted.groupBy("path", "block")
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
-        .select(
-            "path",
-            "block",
-            _relative_path(scanned.sparkSession, folder).alias("file_id"),
-            (F.sum("lines").over(earlier_blocks) - 1 - F.col("last")).alias("shift"),
-        )
+        .withColumn("file_id", _file_id(scanned.sparkSession, folder))
+        .select("path", "block", "file_id", (lines_so_far - 1 - F.col("last")).alias("shift"))
     )
     placed = join_lookup(counted, blocks, ["path", "block"], "counter", reread=True)
     return placed.selectExpr("file_id", "counter + shift AS line_no", "line_text")
@@ -49,15 +49,15 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files below a folder, or a single file, as numbered lines."""
-    return number_lines(scan_text(spark, folder), folder)
+    return number_lines(scan_text(spark.read, folder), folder)
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
+def _file_id(spark: SparkSession, folder: str) -> Column:
     filesystem, location = locate(spark, folder)
-    qualified = filesystem.makeQualified(location)
-    while not filesystem.isDirectory(qualified):
-        qualified = qualified.getParent()
-    prefix = qualified.toUri().getPath().rstrip("/") + "/"
+    base = filesystem.makeQualified(location)
+    while not filesystem.isDirectory(base) or base.getName().endswith(".pieces"):
+        base = base.getParent()
+    prefix = base.toUri().getPath().rstrip("/") + "/"
     escaped = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
     plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(plain, F.lit(len(prefix) + 1))
+    return F.regexp_replace(F.substr(plain, F.lit(len(prefix) + 1)), PIECE_NAME, "")

@@ -22,8 +22,10 @@ class Pace:
     max_files_per_batch: int | None = None
 
     @property
-    def source_options(self) -> dict[str, int]:
-        return {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
+    def source_options(self) -> dict[str, object]:
+        # By default Spark silently skips a file dated a week before the newest that it has seen.
+        limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
+        return {"maxFileAge": "36500d", **limit}
 
     @property
     def trigger(self) -> dict[str, object]:

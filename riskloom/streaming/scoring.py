@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.errors import InputError
 from riskloom.plans.scoring import FILES, Model, score_batches
 from riskloom.sources.commits import CommittedTable
 from riskloom.sources.csv_reader import parse_transactions
-from riskloom.sources.text_files import number_lines, scan_text
+from riskloom.sources.text_files import PIECE_NAME, number_lines, scan_text
 from riskloom.streaming.arrivals import CATCH_UP, Pace, start_writing
 
 
@@ -23,15 +24,19 @@ def start_file_scoring(
 ) -> StreamingQuery:
     """Score arriving files, each by its own header and as its own batch; note those rejected.
 
-    A micro-batch always holds whole files, so any number of them are scored in one pass.
+    A micro-batch always holds whole files, so any number of them are scored in one pass. Only a
+    limit on files per batch could tear a file that comes in pieces, so the two don't go together.
     """
 
     def score(scanned: DataFrame, number: int) -> None:
+        if pace.max_files_per_batch and not scanned.where(scanned.path.rlike(PIECE_NAME)).isEmpty():
+            raise InputError("Files in pieces can't be read with a limit on files per batch")
         files = parse_transactions(number_lines(scanned, input_dir))
         _rejected_files(spark, output_dir).commit(files.rejected, number)
         _scores(spark, output_dir).commit(score_batches(files.transactions, model, FILES), number)
 
-    return start_writing(scan_text(spark, input_dir, pace.source_options), score, output_dir, pace)
+    arriving = scan_text(spark.readStream.options(**pace.source_options), input_dir)
+    return start_writing(arriving, score, output_dir, pace)
 
 
 def read_file_scores(spark: SparkSession, output_dir: str) -> DataFrame:

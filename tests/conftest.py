@@ -3,6 +3,7 @@ import os
 import pytest
 
 from riskloom.operators.joins import BROADCAST_BYTES_SETTING
+from riskloom.operators.ordering import ROWS_PER_TASK_SETTING
 from riskloom.session import get_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
@@ -41,8 +42,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every lookup look too large to broadcast, as it would be in production."""
-    limits = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def as_if_huge(spark):
+    """Treat small tables like huge ones: many slices per ordering, and no lookup broadcast."""
+    limits = {
+        ROWS_PER_TASK_SETTING: "25",
+        BROADCAST_BYTES_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, limits):
         yield

@@ -39,7 +39,8 @@ def test_lines_are_split_strictly(spark):
 def test_fields_are_numbers_missing_or_text(spark):
     fields = table(spark, [(field,) for field in [*NUMBERS, *MISSING, *TEXT]], "field string")
     both = F.array(F.lit("7"), "field")
-    found = fields.select("field", csv_fields.to_numbers(both)[1], csv_fields.has_text(both))
+    plain = csv_fields.all_plain(both)
+    found = fields.select("field", csv_fields.to_numbers(both, plain)[1], csv_fields.has_text(both, plain))
     for field, number, has_text in found.collect():
         assert (number, has_text) == (NUMBERS.get(field), field in TEXT), field
 
@@ -60,6 +61,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert tuples(read_lines(spark, str(folder / "short.csv.gz")))[0] == ("short.csv.gz", 0, "one")
 
 
+def test_pieces_are_read_as_one_file_in_name_order(spark, tmp_path):
+    folder = tmp_path / "year.csv.pieces"
+    folder.mkdir()
+    (folder / "2.gz").write_bytes(gzip.compress(b"three\nfour\n"))
+    (folder / "1").write_text("one\ntwo")
+    expected = [("year.csv.pieces", *line) for line in enumerate(["one", "two", "three", "four"])]
+    assert tuples(read_lines(spark, str(tmp_path))) == tuples(read_lines(spark, str(folder))) == expected
+
+
 def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
@@ -100,6 +110,17 @@ def test_a_long_file_is_written_in_headed_parts_with_short_lines_padded(spark, t
     assert [row["Memo"] for row in written[-2:]] == ["1", ""]
 
 
+def test_written_files_repeat_their_input_text_exactly(spark, tmp_path):
+    memos = ["#hold", " padded ", '"a, ""b"""', "back\\slash", "nul\0", "", "深夜\t"]
+    lines = csv_text([{"Memo": memo} for memo in memos], ["Memo", *MEASURE_HEADERS]).splitlines()
+    rows = [(7, number, line) for number, line in enumerate(lines)]
+    files = parse_transactions(table(spark, rows, "file_id int, line_no long, line_text string"))
+    results = files.transactions.selectExpr("file_id", "line_no", "'x' AS x")
+    write_annotated_files(files, results, str(tmp_path))
+    (part,) = tmp_path.glob("file_id=7/*/*.csv")
+    assert part.read_text(encoding="utf-8").splitlines() == [f"{line},x" for line in lines]
+
+
 def test_memos_survive_in_the_decision_report_which_replaces_the_last(spark, tmp_path):
     memos = ["a, b", 'said "no"', "one\ntwo", "one\r\ntwo", "one\rtwo", " padded ", "a\\", "#深夜"]
     rows = table(spark, list(enumerate(memos))[::-1], "row_id bigint, memo string")

@@ -85,7 +85,7 @@ def test_segments_begin_at_the_exact_positions(spark, starts):
     assert [row.segment for row in found] == expected
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, how):
     rows = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
