@@ -12,8 +12,12 @@ MAX_LINEAR_SEARCH = 64
 
 
 def array_literal(values: Sequence, element_type: DataType) -> Column:
-    """Make one constant array from numbers, strings, lists or dicts, however many there are."""
-    return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
+    """Make one constant array of numbers, strings, zoneless times, or lists or dicts of those.
+
+    It goes to Spark as one JSON text, which is folded at planning; ``lit`` makes a call per element.
+    """
+    text = json.dumps(list(values), default=str)
+    return F.from_json(F.lit(text), ArrayType(element_type), {"mode": "FAILFAST"})
 
 
 def name_at(names: Sequence[str], index: Column) -> Column:

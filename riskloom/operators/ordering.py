@@ -61,8 +61,12 @@ class _Slices:
         self.boundaries = [
             sample[index * len(sample) // self.count].asDict() for index in range(1, self.count)
         ]
-        number = count_at_most(F.struct(*keys), self.boundaries, self.key_type)
-        self.rows = rows.withColumn(_SLICE, number)
+        self.number = count_at_most(F.struct(*keys), self.boundaries, self.key_type)
+        self.rows = rows.withColumn(_SLICE, self.number)
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle any table that has the key columns so that partition i holds slice i."""
+        return rows.withColumn(_SLICE, self.number).repartitionById(self.count, _SLICE)
 
     def rows_of_cut_groups(self, group: Sequence[str]) -> DataFrame:
         """Keep the rows of the groups that hold a boundary; no other group spans two slices."""
@@ -165,7 +169,7 @@ def with_ordered_columns(
     The rows are shuffled and sorted once, into tasks of similar size.
     """
     slices = _Slices(rows, [*within, *order_by], rows.count())
-    result = slices.rows.repartitionById(slices.count, _SLICE)
+    result = slices.distribute(rows)
     for tied in (0, 1):
         chosen = {name: column for name, column in columns.items() if column.among_ties == tied}
         if chosen:
@@ -211,6 +215,24 @@ def _add_analytics(
     )
 
 
+def attach_in_order(rows: DataFrame, extras: DataFrame, key: str) -> DataFrame:
+    """Left-join ``extras`` by a key that is unique in both tables, and leave the rows in key order.
+
+    A join followed by a sort would shuffle the rows twice. Here both tables are shuffled once, into
+    the same slices, where each extra lies next to its row.
+    """
+    added = [name for name in extras.columns if name != key]
+    pooled = rows.withColumn("_own", F.lit(True)).unionByName(extras, allowMissingColumns=True)
+    sliced = _Slices(rows, [key], rows.count()).distribute(pooled)
+    pair = Window.partitionBy(_SLICE, key)
+    return (
+        sliced.withColumns({name: F.max(name).over(pair) for name in added})
+        .where("_own")
+        .sortWithinPartitions(_SLICE, key)
+        .drop(_SLICE, "_own")
+    )
+
+
 def segment_number(
     rows: DataFrame, order_by: Sequence[str], starts: Callable[[int], Sequence[int]]
 ) -> Column:

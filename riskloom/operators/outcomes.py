@@ -11,7 +11,7 @@ from riskloom.operators.metrics import (
     class_counts,
     confusion_counts,
 )
-from riskloom.operators.ranking import with_rank_scores
+from riskloom.operators.ranking import with_risk_category
 from riskloom.operators.splits import with_split
 from riskloom.operators.summaries import with_share
 
@@ -92,7 +92,7 @@ def daily_outcomes(scores: DataFrame) -> DataFrame:
 def category_outcomes(scores: DataFrame) -> DataFrame:
     """Rank all scores as one batch and show how much of the fraud lands in each category."""
     categories = (
-        with_rank_scores(scores, "probability", "score_id")
+        with_risk_category(scores, "probability", "score_id")
         .groupBy("risk_category")
         .agg(
             F.count("*").alias("row_count"),

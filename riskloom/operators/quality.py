@@ -23,7 +23,14 @@ from riskloom.operators.features import with_features
 from riskloom.operators.joins import with_every_key
 from riskloom.operators.ordering import Total, row_number, with_ordered_columns
 from riskloom.operators.splits import SPLITS
-from riskloom.schema import FEATURES, content_columns, feature_columns, require_columns
+from riskloom.schema import (
+    DERIVED_FEATURES,
+    MEASURES,
+    TIME_ORDER,
+    content_columns,
+    feature_columns,
+    require_columns,
+)
 from riskloom.sources.scratch import materialize
 
 
@@ -95,12 +102,21 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _cell_counts(features: Sequence[str]) -> list[Column]:
-    return [
+def _bad_cells(names: Sequence[str]) -> dict[str, Column]:
+    return {"missing_cells": count_cells(MISSING, names), "infinite_cells": count_cells(INFINITE, names)}
+
+
+def _batch_counts(rows: DataFrame, batch: str, order_by: Sequence[str]) -> DataFrame:
+    """Count each batch's rows, backward time steps, and bad cells in measures and derived features.
+
+    The measures are tallied first, so that most of them need not be shuffled for the features.
+    """
+    featured = with_features(rows.withColumns(_bad_cells(MEASURES)), order_by, [batch])
+    return featured.groupBy(batch).agg(
         F.count("*").alias("row_count"),
-        F.sum(count_cells(MISSING, features)).alias("missing_cells"),
-        F.sum(count_cells(INFINITE, features)).alias("infinite_cells"),
-    ]
+        *(F.sum(F.col(name) + more).alias(name) for name, more in _bad_cells(DERIVED_FEATURES).items()),
+        F.count_if(F.col("time_diff") < 0).alias("backward_steps"),
+    )
 
 
 def _with_verdict(counts: DataFrame) -> DataFrame:
@@ -113,48 +129,43 @@ def _with_verdict(counts: DataFrame) -> DataFrame:
     return counts.fillna(0).withColumn("verdict", verdict)
 
 
-def split_verdicts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Grade each split's features: 'empty', 'missing', 'infinite' or 'passed', tested in turn."""
-    counts = rows.groupBy("split").agg(*_cell_counts(features))
+def split_verdicts(divided: DataFrame) -> DataFrame:
+    """Grade the features that each split would get: 'empty', 'missing', 'infinite' or 'passed'."""
+    counts = _batch_counts(divided, "split", TIME_ORDER).drop("backward_steps")
     return _with_verdict(with_every_key(counts, "split", SPLITS))
 
 
-def require_clean_features(rows: DataFrame, features: Sequence[str]) -> None:
-    """Raise DataQualityError, naming the failed test, unless both splits pass the gates."""
-    verdicts = {row.split: row for row in split_verdicts(rows, features).collect()}
-    for split in SPLITS:
-        found = verdicts[split]
-        if found.verdict != "passed":
-            raise DataQualityError(
-                f"The {split} split failed the '{found.verdict}' gate: {found.row_count} rows, "
-                f"{found.missing_cells} missing cells, {found.infinite_cells} infinite cells. "
-                "(A mean amount of 0 leaves amount_relative missing on every row.)"
-            )
-
-
 def upload_verdicts(uploads: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """Run the training checks on each upload: repeats, bad cells and times that run backwards."""
-    cells = (
-        with_features(upload_rows, ["row_id"], ["upload_id"])
-        .groupBy("upload_id")
-        .agg(*_cell_counts(FEATURES), F.count_if(F.col("time_diff") < 0).alias("backward_steps"))
-    )
     repeats = (
         deduplicate(upload_rows)
         .groupBy("upload_id")
-        .agg(F.sum(F.col("copies") - 1).alias("duplicate_rows"))
-    )
-    counts = cells.join(repeats, "upload_id").select(
-        "upload_id",
-        "row_count",
-        "duplicate_rows",
-        "missing_cells",
-        "infinite_cells",
-        "backward_steps",
+        .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("duplicate_rows"))
     )
+    cells = _batch_counts(upload_rows, "upload_id", ["row_id"]).drop("row_count")
+    counts = repeats.join(cells, "upload_id")
     return _with_verdict(uploads.select("upload_id").join(counts, "upload_id", "left"))
 
 
+def require_clean_features(rows: DataFrame, features: Sequence[str]) -> None:
+    """Raise DataQualityError, naming the failed test, unless both splits' features pass the gates."""
+    counts = rows.groupBy("split").agg(
+        F.count("*").alias("row_count"),
+        *(F.sum(cells).alias(name) for name, cells in _bad_cells(features).items()),
+    )
+    verdicts = _with_verdict(with_every_key(counts, "split", SPLITS)).collect()
+    failures = [
+        f"The {found.split} split failed the '{found.verdict}' gate: {found.row_count} rows, "
+        f"{found.missing_cells} missing cells, {found.infinite_cells} infinite cells."
+        for found in verdicts
+        if found.verdict != "passed"
+    ]
+    if any(found.verdict == "missing" for found in verdicts):
+        failures.append("A mean amount of 0 would leave amount_relative missing on every row.")
+    if failures:
+        raise DataQualityError(" ".join(failures))
+
+
 def with_usability(rows: DataFrame) -> DataFrame:
     """Mark as ``usable`` for training the rows with a 0/1 label, finite measures and amount > -1."""
     all_finite = F.forall(cell_array(feature_columns(rows)), lambda cell: F.abs(cell) < math.inf)

@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.scores import rank_score, risk_category
-from riskloom.operators.ordering import group_size, row_number, with_ordered_columns
+from riskloom.functions.scores import (
+    CATEGORY_FLOORS,
+    RISK_CATEGORIES,
+    rank_score,
+    risk_category,
+    rows_reaching_score,
+)
+from riskloom.functions.search import name_at
+from riskloom.operators.ordering import group_size, row_number, segment_number, with_ordered_columns
 
 
 def with_rank_scores(
@@ -27,6 +34,18 @@ def with_rank_scores(
     )
 
 
+def with_risk_category(rows: DataFrame, probability: str, id_column: str) -> DataFrame:
+    """Append only the ``risk_category``, for one batch: four cuts settle it, so no sort is needed."""
+
+    def category_starts(row_count: int) -> Sequence[int]:
+        size = F.lit(max(row_count, 1)).cast("long")
+        reached = [rows_reaching_score(size, floor) for floor in CATEGORY_FLOORS]
+        return rows.sparkSession.range(1, numPartitions=1).select(*reached).first()
+
+    category = segment_number(rows, [probability, id_column], category_starts)
+    return rows.withColumn("risk_category", name_at(RISK_CATEGORIES, category))
+
+
 def suspicion_order(scored: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Append as ``name`` the row's place, from 1, by falling probability and then rising id."""
     flipped = scored.withColumn("_safety", -F.col("fraud_probability"))

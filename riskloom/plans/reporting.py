@@ -5,23 +5,28 @@ It is written as CSV in ``row_id`` order, in place of whatever is at the given p
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.decisions import decide, with_decisions
+from riskloom.operators.decisions import current_scores, with_decisions
+from riskloom.operators.ordering import attach_in_order
 from riskloom.operators.quality import without_nan
 from riskloom.plans.scoring import Model, predict_batches
-from riskloom.sources.csv_writer import write_ordered_csv
+from riskloom.sources.csv_writer import write_csv
 from riskloom.sources.scratch import materialize
 
 
-def report_on_deliveries(transactions: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
-    """Write the report from the probabilities that another system delivered; return its rows."""
-    report = decide(without_nan(transactions), deliveries)
-    write_ordered_csv(report, path, ["row_id"])
+def write_report(transactions: DataFrame, scores: DataFrame, path: str) -> DataFrame:
+    """Write the report from at most one ``fraud_probability`` per ``row_id``; return its rows."""
+    probabilities = scores.select("row_id", "fraud_probability")
+    report = with_decisions(attach_in_order(without_nan(transactions), probabilities, "row_id"))
+    write_csv(report, path)
     return report
 
 
+def report_on_deliveries(transactions: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
+    """Write the report from the probabilities that another system delivered."""
+    return write_report(transactions, current_scores(deliveries), path)
+
+
 def report_with_model(upload_rows: DataFrame, model: Model, path: str) -> DataFrame:
-    """Write the report from a model's own probabilities; return its rows."""
-    predicted = materialize(predict_batches(upload_rows, model).select("row_id", "fraud_probability"))
-    report = with_decisions(without_nan(upload_rows).join(predicted, "row_id"))
-    write_ordered_csv(report, path, ["row_id"])
-    return report
+    """Write the report from a model's own probabilities."""
+    predicted = predict_batches(upload_rows, model).select("row_id", "fraud_probability")
+    return write_report(upload_rows, materialize(predicted), path)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from riskloom.models.explanations import SAMPLE_SEED, SAMPLE_SIZE
 from riskloom.operators import quality, splits
 from riskloom.operators.duplicates import deduplicate
-from riskloom.operators.features import with_features
 from riskloom.operators.metrics import separation_by_column
 from riskloom.operators.ranking import top_rows
 from riskloom.plans import preparation
 from riskloom.plans.merging import TrainingTable
 from riskloom.queries.inputs import read_history, read_upload_rows
-from riskloom.schema import CONTENT, FEATURES, TIME_ORDER
+from riskloom.schema import CONTENT, FEATURES
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_table, replace_table
 
@@ -59,8 +58,7 @@ def unusable_training_rows(spark: SparkSession, data_dir: str, output: str | Non
 def feature_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each split would pass the feature gates if no bad rows were set aside."""
     distinct = materialize(deduplicate(read_history(spark, data_dir)))
-    featured = with_features(splits.with_split(distinct), TIME_ORDER, ["split"])
-    return quality.split_verdicts(featured, FEATURES)
+    return quality.split_verdicts(splits.with_split(distinct))
 
 
 def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.operators.ordering import (
     Previous,
     RunningSum,
     Total,
+    attach_in_order,
     group_size,
     row_number,
     segment_number,
@@ -76,6 +77,14 @@ def test_a_huge_group_of_equal_values_is_spread_over_tasks(spark):
     assert largest_task_share(ranked.where("number > 0")) < 0.08
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_attaching_equals_a_left_join_and_a_sort(spark):
+    rows = spark.range(-300, 300).selectExpr("id", "string(id) AS text").repartition(5)
+    extras = spark.range(-500, 500, 7).selectExpr("id", "IF(id < 0, NULL, id / 2) AS extra")
+    expected = rows.join(extras, "id", "left").orderBy("id")
+    assert attach_in_order(rows, extras, "id").collect() == expected.collect()
+
+
 @pytest.mark.parametrize("starts", [[0], [240], [1, 1, 150, 299], [300, 301], []])
 def test_segments_begin_at_the_exact_positions(spark, starts):
     rows = awkward_rows(spark, 300)
