@@ -8,7 +8,7 @@ table has at most two rows per slice, however many groups there are and however
 
 The sample decides the balance only, never a result. The input is read several times, mostly for
 its key columns alone: pass a stored table or a cheap view of one. Keys sort ascending, with null
-first and NaN last, and must identify a row.
+first and NaN last. They must identify a row, and a lone order column must never be null.
 """
 
 import math
@@ -29,6 +29,7 @@ MIN_ROWS_PER_TASK = 500
 MAX_SLICES = 65_536
 SAMPLED_KEYS_PER_SLICE = 100
 MAX_SAMPLED_KEYS = 1_000_000
+SAMPLE_SEED = 0
 
 _SLICE = "_slice"
 
@@ -53,7 +54,7 @@ class _Slices:
         wanted = task_count(rows.sparkSession, row_count)
         sample_size = min(wanted * SAMPLED_KEYS_PER_SLICE, MAX_SAMPLED_KEYS)
         share = min(1.0, sample_size / max(row_count, 1))
-        drawn = key_columns.where(hash_fraction(_SLICE, *keys) < share)
+        drawn = key_columns.where(hash_fraction(SAMPLE_SEED, *keys) < share)
         sample = sorted(drawn.collect(), key=_spark_order)
 
         self.count = max(1, min(wanted, len(sample)))
@@ -61,12 +62,12 @@ class _Slices:
         self.boundaries = [
             sample[index * len(sample) // self.count].asDict() for index in range(1, self.count)
         ]
-        self.number = count_at_most(F.struct(*keys), self.boundaries, self.key_type)
-        self.rows = rows.withColumn(_SLICE, self.number)
+        number = count_at_most(F.struct(*keys), self.boundaries, self.key_type)
+        self.rows = rows.withColumn(_SLICE, number)
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Shuffle any table that has the key columns so that partition i holds slice i."""
-        return rows.withColumn(_SLICE, self.number).repartitionById(self.count, _SLICE)
+    def shuffled(self) -> DataFrame:
+        """The rows, moved so that partition i holds slice i."""
+        return self.rows.repartitionById(self.count, _SLICE)
 
     def rows_of_cut_groups(self, group: Sequence[str]) -> DataFrame:
         """Keep the rows of the groups that hold a boundary; no other group spans two slices."""
@@ -145,6 +146,8 @@ class Previous:
         return F.coalesce(inside, carried)["value"]
 
 
+# Each kind of column says how to summarise a group's rows in one slice, how to carry those
+# summaries across slices, how to compute itself inside a slice, and how to combine the two.
 Analytic = RunningSum | Total | Previous
 
 
@@ -169,7 +172,7 @@ def with_ordered_columns(
     The rows are shuffled and sorted once, into tasks of similar size.
     """
     slices = _Slices(rows, [*within, *order_by], rows.count())
-    result = slices.distribute(rows)
+    result = slices.shuffled()
     for tied in (0, 1):
         chosen = {name: column for name, column in columns.items() if column.among_ties == tied}
         if chosen:
@@ -193,6 +196,7 @@ def _add_analytics(
         .agg(*per_slice, F.max(F.lit(0)).alias("_only_group"))
     )
     # At most 2 * MAX_SLICES summary rows: the bound for this window and for the broadcast below.
+    # Without groups they form one partition on purpose; naming it spares Spark's warning about that.
     across = Window.partitionBy(*(group or ["_only_group"])).orderBy(_SLICE)
     carry = summaries.select(
         *(F.col(name).alias(f"_carry_{name}") for name in piece),
@@ -219,11 +223,12 @@ def attach_in_order(rows: DataFrame, extras: DataFrame, key: str) -> DataFrame:
     """Left-join ``extras`` by a key that is unique in both tables, and leave the rows in key order.
 
     A join followed by a sort would shuffle the rows twice. Here both tables are shuffled once, into
-    the same slices, where each extra lies next to its row.
+    the same slices, where each extra lies next to its row. The slices are balanced over both, so
+    even a mass of extras that match nothing is spread out.
     """
     added = [name for name in extras.columns if name != key]
     pooled = rows.withColumn("_own", F.lit(True)).unionByName(extras, allowMissingColumns=True)
-    sliced = _Slices(rows, [key], rows.count()).distribute(pooled)
+    sliced = _Slices(pooled, [key], pooled.count()).shuffled()
     pair = Window.partitionBy(_SLICE, key)
     return (
         sliced.withColumns({name: F.max(name).over(pair) for name in added})

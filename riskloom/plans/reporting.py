@@ -15,7 +15,7 @@ from riskloom.sources.scratch import materialize
 
 def write_report(transactions: DataFrame, scores: DataFrame, path: str) -> DataFrame:
     """Write the report from at most one ``fraud_probability`` per ``row_id``; return its rows."""
-    probabilities = scores.select("row_id", "fraud_probability")
+    probabilities = materialize(scores.select("row_id", "fraud_probability"))
     report = with_decisions(attach_in_order(without_nan(transactions), probabilities, "row_id"))
     write_csv(report, path)
     return report
@@ -28,5 +28,4 @@ def report_on_deliveries(transactions: DataFrame, deliveries: DataFrame, path: s
 
 def report_with_model(upload_rows: DataFrame, model: Model, path: str) -> DataFrame:
     """Write the report from a model's own probabilities."""
-    predicted = predict_batches(upload_rows, model).select("row_id", "fraud_probability")
-    return write_report(upload_rows, materialize(predicted), path)
+    return write_report(upload_rows, predict_batches(upload_rows, model), path)

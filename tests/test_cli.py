@@ -1,7 +1,11 @@
 import csv
 import random
+import shutil
+
+import pytest
 
 from riskloom.cli import main
+from riskloom.models.store import save_model, stored_model
 from riskloom.plans.scoring import RESULT_COLUMNS
 from riskloom.sources.csv_reader import MEASURE_HEADERS
 from tests.support import csv_text, tuples
@@ -46,6 +50,29 @@ def test_training_on_csv_files_and_then_scoring_others(spark, tmp_path):
     assert tuples(written("scored/rejected_files"), "file_id") == [("short.csv",)]
 
 
+@pytest.mark.parametrize(
+    "command, reads, writes",
+    [
+        ("prepare", "card_transactions", "train"),
+        ("score --format parquet --model {model}", "upload_rows", "scores"),
+        ("report --deliveries {data}/outside_scores.parquet", "upload_rows", "report"),
+        ("watch-history", "card_transactions", "transactions"),
+        ("watch-deliveries --max-files 1", "outside_scores", "decisions"),
+        ("watch-uploads --model {model} --uploads {data}/uploads.parquet", "upload_rows", "daily_totals"),
+        ("watch-labels", "labelled_scores", "weekly_confusion"),
+    ],
+)
+def test_each_table_command_writes_its_result(spark, small_data_dir, tmp_path, command, reads, writes):
+    inbox, output, model = (tmp_path / name for name in ("in", "out", "model"))
+    inbox.mkdir()
+    shutil.copy(f"{small_data_dir}/{reads}.parquet", inbox)
+    if "--model" in command:
+        save_model(spark, stored_model(spark, small_data_dir), str(model))
+    words = [word.format(model=model, data=small_data_dir) for word in command.split()]
+    assert main([*words, str(inbox), str(output)]) == 0
+    assert any((output / writes).rglob("part-*"))
+
+
 def test_a_named_query_can_be_written_out(spark, small_data_dir, tmp_path):
     assert main(["query", "confusion_by_threshold", small_data_dir, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path / "confusion_by_threshold")).count() == 101
