@@ -2,11 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-# A job is many short queries with similar plans. Keeping their generated code, and not recording a
-# Python call site for every column expression, takes a quarter off the time of a small run.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A job is many short queries with similar plans, so keep and share their generated code, and
+    # don't record a Python call site for every column expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
