@@ -14,4 +14,4 @@ class DataQualityError(RiskloomError):
 
 
 class ModelError(RiskloomError):
-    """A model is absent, incomplete or too large to send to the executors."""
+    """A model is absent, incomplete, ill-specified or too large to send to the executors."""

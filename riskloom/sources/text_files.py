@@ -5,6 +5,7 @@ A file too large for one writer, or for one compressed stream, can also come cut
 pieces: a folder whose name ends in ``.pieces`` is read as one file, its pieces in name order.
 """
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(scan_text(spark.read, folder), folder)
 
 
+def listed_files(scanned: DataFrame, folder: str) -> DataFrame:
+    """The ids in a batch scan's own file listing. Unlike its lines, they include zero-byte files."""
+    spark = scanned.sparkSession
+    paths = spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
+    return paths.select(_file_id(spark, folder).alias("file_id")).distinct()
+
+
 def _file_id(spark: SparkSession, folder: str) -> Column:
     filesystem, location = locate(spark, folder)
     base = filesystem.makeQualified(location)

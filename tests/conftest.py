@@ -2,17 +2,20 @@ import os
 
 import pytest
 
-from riskloom.operators.joins import BROADCAST_BYTES_SETTING
-from riskloom.operators.ordering import ROWS_PER_TASK_SETTING
 from riskloom.session import get_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
-        "local[4]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+        "local[*]",
+        {
+            "spark.default.parallelism": "4",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -43,11 +46,5 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Treat small tables like huge ones: many slices per ordering, and no lookup broadcast."""
-    limits = {
-        ROWS_PER_TASK_SETTING: "25",
-        BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield

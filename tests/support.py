@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.operators.joins import BROADCAST_BYTES_SETTING
+from riskloom.operators.ordering import ROWS_PER_TASK_SETTING
 from riskloom.schema import MEASURES
 from riskloom.sources.csv_reader import MEASURE_HEADERS
 
 NAN, INF = math.nan, math.inf
 START = datetime(2024, 3, 1, 23, 59, 58)
 
+# Treat small tables like huge ones: many slices per ordering, and no lookup broadcast.
+AS_IF_HUGE = {
+    ROWS_PER_TASK_SETTING: "25",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

@@ -71,7 +71,7 @@ def test_pieces_are_read_as_one_file_in_name_order(spark, tmp_path):
 
 
 def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
-    inbox = tmp_path / "in"
+    inbox = tmp_path / "in box"
     inbox.mkdir()
     backwards = ["default", *reversed(MEASURE_HEADERS)]
     (inbox / "a.csv").write_text(csv_text([{"Time": 5, "Amount": "NA", "Class": 1}]))
@@ -79,6 +79,7 @@ def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
     (inbox / "c.csv").write_text(csv_text([{"Time": 7}, {"Amount": "$8.00"}]))
     (inbox / "d.csv").write_text(csv_text([{}], MEASURE_HEADERS[1:]))
     (inbox / "e.csv").write_text(csv_text([]))
+    (inbox / "f + 0%.csv").touch()
 
     loaded = load_csv_folder(spark, str(inbox), str(tmp_path / "out"))
     assert tuples(loaded, "file_id", "line_no", "time_s", "amount", "is_fraud") == [
@@ -91,6 +92,7 @@ def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
         ("c.csv", "bad_number"),
         ("d.csv", "absent_column"),
         ("e.csv", "empty"),
+        ("f + 0%.csv", "empty"),
     ]
     with pytest.raises(InputError, match="Can't read files at .*nowhere"):
         load_csv_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
