@@ -1,5 +1,6 @@
 """Tests and clean-ups for numeric cells. Null and NaN both count as missing."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 # Tables are dozens of columns wide, and one SQL string is far cheaper to build than a Column tree.
 MISSING = "({0} IS NULL OR isnan({0}))"
 INFINITE = "(abs(double({0})) <=> double('inf'))"
-FINITE = "coalesce(abs(double({0})) < double('inf'), false)"
+IF_FINITE = "IF(abs(double({0})) < double('inf'), double({0}), NULL)"
 
 
 def quoted(name: str) -> str:
@@ -16,13 +17,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def check(test: str, name: str) -> Column:
-    """Apply MISSING, INFINITE or FINITE to one column; the result is never null."""
-    return F.expr(test.format(quoted(name)))
+def is_finite(value: Column | str) -> Column:
+    """Whether the value is neither infinite nor NaN; null gives null."""
+    return F.abs(value) < math.inf
 
 
 def count_cells(test: str, names: Iterable[str]) -> Column:
-    """Count the row's cells, among these columns, that pass the test."""
+    """Count the row's cells, among these columns, that are MISSING or that are INFINITE."""
     return F.expr(" + ".join(f"int({test.format(quoted(name))})" for name in names))
 
 
@@ -38,15 +39,10 @@ def nan_as_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def finite_or_null(name: str) -> Column:
-    """Keep finite values and turn the others into null, which aggregates skip."""
-    return F.expr(f"IF({FINITE.format(quoted(name))}, double({quoted(name)}), NULL)")
-
-
 def sum_finite(name: str, where: Column | None = None) -> Column:
     """Aggregate: the sum of a column's finite values in the chosen rows, 0 if there are none."""
-    value = finite_or_null(name) if where is None else F.when(where, finite_or_null(name))
-    return F.coalesce(F.sum(value), F.lit(0.0))
+    counts = is_finite(name) if where is None else where & is_finite(name)
+    return F.coalesce(F.sum(F.when(counts, F.col(name))), F.lit(0.0))
 
 
 def is_probability(name: str = "probability") -> Column:

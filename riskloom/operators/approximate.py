@@ -20,7 +20,7 @@ from riskloom.functions.scores import (
     risk_category,
 )
 from riskloom.functions.search import array_literal, count_at_most
-from riskloom.functions.values import FINITE, check
+from riskloom.functions.values import is_finite
 from riskloom.operators.metrics import curve_metrics
 
 SKETCH_ACCURACY = 10_000
@@ -67,7 +67,7 @@ def sketched_metrics(scores: DataFrame) -> DataFrame:
 
 def sketched_time_cuts(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Find a time near each train percentage, with exact counts of the rows before and through it."""
-    timed = rows.where(check(FINITE, "time_s"))
+    timed = rows.where(is_finite("time_s"))
     times = _quantiles(timed, "time_s", [percent / 100 for percent in percents])
     cuts = [
         F.struct(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import status
-from riskloom.functions.values import FINITE, check, is_labelled, is_probability, sum_finite
+from riskloom.functions.values import is_finite, is_labelled, is_probability, sum_finite
 from riskloom.operators.metrics import (
     CONFUSION_CELLS,
     best_threshold,
@@ -59,7 +59,7 @@ def threshold_sweep(scores: DataFrame, steps: int = 100) -> DataFrame:
 
 def threshold_over_time(scores: DataFrame) -> DataFrame:
     """Tune the threshold on the earlier 80% of the rows, and show how it does there and after."""
-    timed = with_split(scores.where(check(FINITE, "time_s")), id_column="score_id")
+    timed = with_split(scores.where(is_finite("time_s")), id_column="score_id")
     earlier = F.col("split") == "train"
     threshold = best_threshold(timed.where(earlier), "probability")
     return (

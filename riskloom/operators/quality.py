@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from riskloom.errors import DataQualityError
 from riskloom.functions.search import name_at
 from riskloom.functions.values import (
+    IF_FINITE,
     INFINITE,
     MISSING,
     cell_array,
-    check,
     count_cells,
-    finite_or_null,
+    is_finite,
     is_labelled,
     nan_as_null,
+    quoted,
 )
 from riskloom.operators.duplicates import deduplicate, later_copies
 from riskloom.operators.features import with_features
@@ -88,18 +89,16 @@ def label_distribution(rows: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give each column's missing and infinite cells and its finite range, in one scan."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(check(MISSING, name)).alias("missing_cells"),
-            F.count_if(check(INFINITE, name)).alias("infinite_cells"),
-            F.min(finite_or_null(name)).alias("min_value"),
-            F.max(finite_or_null(name)).alias("max_value"),
-        )
-        for name in names
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    profile = (
+        f"struct(count_if({MISSING}) AS missing_cells, count_if({INFINITE}) AS infinite_cells, "
+        f"min({IF_FINITE}) AS min_value, max({IF_FINITE}) AS max_value)"
+    )
+    profiles = F.array(*(F.expr(profile.format(quoted(name))) for name in names))
+    return (
+        rows.agg(F.count("*").alias("row_count"), profiles.alias("profiles"))
+        .select("row_count", F.posexplode("profiles").alias("index", "profile"))
+        .select(name_at(names, F.col("index")).alias("column_name"), "row_count", "profile.*")
+    )
 
 
 def _bad_cells(names: Sequence[str]) -> dict[str, Column]:
@@ -168,7 +167,7 @@ def require_clean_features(rows: DataFrame, features: Sequence[str]) -> None:
 
 def with_usability(rows: DataFrame) -> DataFrame:
     """Mark as ``usable`` for training the rows with a 0/1 label, finite measures and amount > -1."""
-    all_finite = F.forall(cell_array(feature_columns(rows)), lambda cell: F.abs(cell) < math.inf)
+    all_finite = F.forall(cell_array(feature_columns(rows)), is_finite)
     usable = is_labelled() & (F.col("amount") > -1) & all_finite
     return rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
