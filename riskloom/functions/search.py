@@ -3,12 +3,9 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
-
-# Up to this length a compiled scan of a list beats the binary search, which Spark interprets.
-MAX_LINEAR_SEARCH = 64
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 
 def array_literal(values: Sequence, element_type: DataType) -> Column:
@@ -25,24 +22,27 @@ def name_at(names: Sequence[str], index: Column) -> Column:
     return F.get(array_literal(names, StringType()), index.cast("int"))
 
 
-def count_at_most(value: Column, cuts: Sequence, cut_type: DataType) -> Column:
-    """Count the ascending ``cuts`` that are at most ``value``, by binary search.
-
-    The cuts are laid out as the levels of a search tree, so a row makes one comparison per level
-    and the expression stays the same size for any number of cuts.
-    """
-    steps = [1 << level for level in reversed(range(len(cuts).bit_length()))]
-    levels = array_literal([cuts[step - 1 :: 2 * step] for step in steps], ArrayType(cut_type))
+def key_at(keys: Sequence[tuple], key_type: StructType, index: Column) -> list[Column]:
+    """The parts of the key at a 0-based index, each read from a plain array; null if there is none."""
+    return [
+        F.get(array_literal([key[part] for key in keys], field.dataType), index)
+        for part, field in enumerate(key_type)
+    ]
 
-    def descend(node: Column, level: Column) -> Column:
-        return F.when(value >= F.get(level, node), node * 2 + 1).otherwise(node * 2)
 
-    return F.coalesce(F.aggregate(levels, F.lit(0), descend), F.lit(0))
+def with_cuts_passed(rows: DataFrame, name: str, key: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
+    """Append as ``name`` how many of the ascending ``cuts`` are at most the row's ``key`` columns.
 
-
-def is_among(value: Column, members: Sequence, member_type: DataType) -> Column:
-    """Whether ``value`` is one of the ascending ``members``."""
-    listed = array_literal(members, member_type)
-    if len(members) <= MAX_LINEAR_SEARCH:
-        return F.array_contains(listed, value)
-    return F.get(listed, count_at_most(value, members, member_type) - 1) == value
+    Null sorts first and NaN last. The cuts are laid out as the levels of a search tree, and each level
+    is one projection of plain comparisons, so the whole binary search runs as generated code.
+    """
+    key_type, node = rows.select(*key).schema, F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for height in reversed(range(len(cuts).bit_length())):
+        level = cuts[(1 << height) - 1 :: 2 << height]
+        reached = F.lit(True)
+        for part, cut in reversed(list(zip(map(F.col, key), key_at(level, key_type, node)))):
+            reached = F.coalesce(part > cut, part.isNotNull()) | (part.eqNullSafe(cut) & reached)
+        rows = rows.withColumn(name, node * 2 + ((node < len(level)) & reached).cast("int"))
+    # Filters stop at a generator. Pushed further, one would repeat each level within the next.
+    return rows.withColumn(name, F.explode(F.array(node)))

@@ -19,7 +19,7 @@ from riskloom.functions.scores import (
     SCORE_SPAN,
     risk_category,
 )
-from riskloom.functions.search import array_literal, count_at_most
+from riskloom.functions.search import array_literal, with_cuts_passed
 from riskloom.functions.values import is_finite
 from riskloom.operators.metrics import curve_metrics
 
@@ -42,12 +42,12 @@ def with_sketched_rank_scores(scores: DataFrame) -> DataFrame:
     """
     shares = [(step + 0.5) / SCORE_SPAN for step in range(SCORE_SPAN)]
     cuts = _quantiles(scores, "probability", shares)
-    cuts_at_or_above = count_at_most(
-        -F.col("probability"), [-cut for cut in reversed(cuts)], DoubleType()
+    negated = scores.withColumn("_negated", -F.col("probability"))
+    return (
+        with_cuts_passed(negated, "_cuts_at_or_above", ["_negated"], [(-cut,) for cut in reversed(cuts)])
+        .select(*scores.columns, (BEST_SCORE - len(cuts) + F.col("_cuts_at_or_above")).alias("rank_score"))
+        .withColumn("risk_category", risk_category(F.col("rank_score")))
     )
-    return scores.withColumn(
-        "rank_score", BEST_SCORE - (len(cuts) - cuts_at_or_above)
-    ).withColumn("risk_category", risk_category(F.col("rank_score")))
 
 
 def sketched_metrics(scores: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def sketched_metrics(scores: DataFrame) -> DataFrame:
     shares = [step / FRAUD_QUANTILES for step in range(FRAUD_QUANTILES + 1)]
     cuts = _quantiles(scores.where(F.col("is_fraud") == 1), "probability", shares)
     edges = sorted({0.0, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    index = count_at_most(F.col("probability"), edges[1:], DoubleType())
-    lower_edge = F.get(array_literal(edges, DoubleType()), index)
-    return curve_metrics(scores.withColumn("_bin", lower_edge), "_bin")
+    binned = with_cuts_passed(scores, "_bin", ["probability"], [(edge,) for edge in edges[1:]])
+    lower_edge = F.get(array_literal(edges, DoubleType()), F.col("_bin"))
+    return curve_metrics(binned.withColumn("_bin", lower_edge), "_bin")
 
 
 def sketched_time_cuts(rows: DataFrame, percents: Sequence[int]) -> DataFrame:

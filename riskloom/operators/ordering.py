@@ -15,12 +15,14 @@ import math
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.search import array_literal, count_at_most, is_among
+from riskloom.functions.search import array_literal, key_at, with_cuts_passed
 from riskloom.functions.values import hash_fraction
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
@@ -59,11 +61,8 @@ class _Slices:
 
         self.count = max(1, min(wanted, len(sample)))
         self.key_type = key_columns.schema
-        self.boundaries = [
-            sample[index * len(sample) // self.count].asDict() for index in range(1, self.count)
-        ]
-        number = count_at_most(F.struct(*keys), self.boundaries, self.key_type)
-        self.rows = rows.withColumn(_SLICE, number)
+        self.boundaries = [sample[index * len(sample) // self.count] for index in range(1, self.count)]
+        self.rows = with_cuts_passed(rows, _SLICE, keys, self.boundaries)
 
     def shuffled(self) -> DataFrame:
         """The rows, moved so that partition i holds slice i."""
@@ -73,8 +72,12 @@ class _Slices:
         """Keep the rows of the groups that hold a boundary; no other group spans two slices."""
         if not group:
             return self.rows
-        cut_groups = [{name: key[name] for name in group} for key in self.boundaries]
-        return self.rows.where(is_among(F.struct(*group), cut_groups, self.key_type[: len(group)]))
+
+        def shares_group_with(boundary: Column) -> Column:
+            parts = key_at(self.boundaries, self.key_type[: len(group)], boundary)
+            return reduce(and_, (F.col(name).eqNullSafe(part) for name, part in zip(group, parts)))
+
+        return self.rows.where(shares_group_with(F.col(_SLICE) - 1) | shares_group_with(F.col(_SLICE)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -166,12 +169,14 @@ def with_ordered_columns(
     order_by: Sequence[str],
     columns: dict[str, Analytic],
     within: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``columns`` as a window partitioned by ``within`` and ordered by ``order_by`` would.
 
-    The rows are shuffled and sorted once, into tasks of similar size.
+    The rows are shuffled and sorted once, into tasks of similar size. A caller that knows the
+    ``row_count`` saves a pass.
     """
-    slices = _Slices(rows, [*within, *order_by], rows.count())
+    slices = _Slices(rows, [*within, *order_by], row_count or rows.count())
     result = slices.shuffled()
     for tied in (0, 1):
         chosen = {name: column for name, column in columns.items() if column.among_ties == tied}
@@ -239,7 +244,7 @@ def attach_in_order(rows: DataFrame, extras: DataFrame, key: str) -> DataFrame:
 
 
 def segment_number(
-    rows: DataFrame, order_by: Sequence[str], starts: Callable[[int], Sequence[int]]
+    rows: DataFrame, order_by: Sequence[str], starts: Callable[[int], Sequence[int]], row_count: int | None = None
 ) -> Column:
     """Cut the ordered rows at exact positions, without sorting or shuffling the table.
 
@@ -247,7 +252,7 @@ def segment_number(
     are counted per slice, and only the slices that hold a cut are sorted to find the key there.
     The result compares a row's key with those few keys, so it is as cheap as any filter.
     """
-    row_count = rows.count()
+    row_count = row_count or rows.count()
     positions = [position for position in starts(row_count) if position < row_count]
     if not positions:
         return F.lit(0)
