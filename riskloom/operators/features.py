@@ -16,6 +16,7 @@ def with_features(
     order_by: Sequence[str],
     batch_by: Sequence[str] = (),
     index_as: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Append the six derived features.
 
@@ -43,7 +44,7 @@ def with_features(
     }
     if index_as:
         derived[index_as] = F.col("_number") - 1
-    return with_ordered_columns(rows, order_by, context, batch_by).withColumns(derived).drop(*context)
+    return with_ordered_columns(rows, order_by, context, batch_by, row_count).withColumns(derived).drop(*context)
 
 
 def feature_vector(rows: DataFrame, names: Sequence[str]) -> Column:

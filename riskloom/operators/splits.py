@@ -24,7 +24,7 @@ def _missing_times_last(rows: DataFrame) -> DataFrame:
 
 
 def with_split(
-    rows: DataFrame, train_share: float = TRAIN_SHARE, id_column: str = "row_id"
+    rows: DataFrame, train_share: float = TRAIN_SHARE, id_column: str = "row_id", row_count: int | None = None
 ) -> DataFrame:
     """Mark exactly the earliest ``train_share`` of the rows 'train' and the rest 'test'.
 
@@ -32,7 +32,7 @@ def with_split(
     count as latest and come back as NaN. The table is not shuffled.
     """
     timed = _missing_times_last(rows)
-    segment = segment_number(timed, ["time_s", id_column], lambda count: [int(count * train_share)])
+    segment = segment_number(timed, ["time_s", id_column], lambda count: [int(count * train_share)], row_count)
     return timed.withColumn("split", F.when(segment == 0, "train").otherwise("test"))
 
 
@@ -79,7 +79,7 @@ def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
         ]
         dealt += found.size
     starts = list(accumulate(blocks.get(False, []) + blocks.get(True, [])))
-    block = segment_number(rows, ["is_fraud", *TIME_ORDER], lambda count: starts)
+    block = segment_number(rows, ["is_fraud", *TIME_ORDER], lambda count: starts, dealt)
     return rows.withColumn("fold", block % folds)
 
 

@@ -67,20 +67,26 @@ def featured_split(history: DataFrame, split: str) -> DataFrame:
     return with_features(rows.drop("split"), TIME_ORDER)
 
 
-def build_training_data(history: DataFrame, train_share: float = TRAIN_SHARE) -> TrainingData:
+def build_training_data(
+    history: DataFrame, train_share: float = TRAIN_SHARE, path: str | None = None
+) -> TrainingData:
     """Clean, split and featurise the history; raise unless both splits pass the feature gates.
 
-    Each split is its own batch for the derived features, so no test value leaks into training.
+    Each split is its own batch for the derived features, so no test value leaks into training. The
+    rows are written once, at ``path`` or as a scratch table, with one partition per split.
     """
     require_labelled_rows(history)
     history = history.select("row_id", *content_columns(history))
     distinct = distinct_history(history)
-    divided = with_split(distinct.where("usable"), train_share)
-    featured = with_features(divided, TIME_ORDER, ["split"])
+    usable = distinct.where("usable")
+    row_count = usable.count()
+    divided = with_split(usable, train_share, row_count=row_count)
+    featured = with_features(divided, TIME_ORDER, ["split"], row_count=row_count)
     features = feature_columns(featured)
-    rows = materialize(featured.select("row_id", "split", *features, "is_fraud"))
-    require_clean_features(rows, features)
-    return TrainingData(history, distinct, rows)
+    rows = featured.select("row_id", "split", *features, "is_fraud")
+    stored = replace_table(rows, path, ["split"]) if path else materialize(rows, ["split"])
+    require_clean_features(stored, features)
+    return TrainingData(history, distinct, stored.select(*rows.columns))
 
 
 def write_set_aside(data: TrainingData, output_dir: str) -> DataFrame:
@@ -95,17 +101,12 @@ def write_quality_reports(data: TrainingData, output_dir: str) -> DataFrame:
     return replace_table(table_profile(data.distinct), f"{output_dir}/profile")
 
 
-def write_training_tables(data: TrainingData, output_dir: str) -> DataFrame:
-    """Write ``train``, ``test``, ``feature_names`` and ``set_aside``; return the first two as one."""
-    spark = data.rows.sparkSession
+def write_training_tables(history: DataFrame, output_dir: str, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Write ``feature_names``, ``set_aside``, and the train and test partitions of ``rows``, which is returned."""
+    spark = history.sparkSession
+    data = build_training_data(history, train_share, f"{output_dir}/rows")
     names = spark.range(1).select(F.posexplode(F.lit(data.features)).alias("position", "feature"))
-    train, test, _, _ = side_by_side(
-        spark,
-        [
-            lambda: replace_table(data.train, f"{output_dir}/train"),
-            lambda: replace_table(data.test, f"{output_dir}/test"),
-            lambda: replace_table(names, f"{output_dir}/feature_names"),
-            lambda: write_set_aside(data, output_dir),
-        ],
+    side_by_side(
+        spark, [lambda: replace_table(names, f"{output_dir}/feature_names"), lambda: write_set_aside(data, output_dir)]
     )
-    return train.union(test)
+    return data.rows

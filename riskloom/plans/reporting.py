@@ -4,8 +4,10 @@ It is written as CSV in ``row_id`` order, in place of whatever is at the given p
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators.decisions import current_scores, with_decisions
+from riskloom.operators.joins import fits_broadcast
 from riskloom.operators.ordering import attach_in_order
 from riskloom.operators.quality import without_nan
 from riskloom.plans.scoring import Model, predict_batches
@@ -14,11 +16,14 @@ from riskloom.sources.scratch import materialize
 
 
 def write_report(transactions: DataFrame, scores: DataFrame, path: str) -> DataFrame:
-    """Write the report from at most one ``fraud_probability`` per ``row_id``; return its rows."""
-    probabilities = materialize(scores.select("row_id", "fraud_probability"))
-    report = with_decisions(attach_in_order(without_nan(transactions), probabilities, "row_id"))
-    write_csv(report, path)
-    return report
+    """Write the report from at most one ``fraud_probability`` per ``row_id``.
+
+    Its rows are returned in no order, so that reading them doesn't repeat the sort.
+    """
+    rows, probabilities = without_nan(transactions), materialize(scores.select("row_id", "fraud_probability"))
+    write_csv(with_decisions(attach_in_order(rows, probabilities, "row_id")), path)
+    lookup = F.broadcast(probabilities) if fits_broadcast(probabilities) else probabilities
+    return with_decisions(rows.join(lookup, "row_id", "left"))
 
 
 def report_on_deliveries(transactions: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:

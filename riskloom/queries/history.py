@@ -63,8 +63,7 @@ def feature_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write clean train and test tables, split by time, with the six derived features."""
-    data = preparation.build_training_data(read_history(spark, data_dir))
-    return preparation.write_training_tables(data, output or scratch_folder(spark))
+    return preparation.write_training_tables(read_history(spark, data_dir), output or scratch_folder(spark))
 
 
 def merge_labelled_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

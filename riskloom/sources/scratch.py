@@ -7,9 +7,10 @@ need. Each folder has a fresh random name and is removed when its scope or the a
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,12 @@ from riskloom.sources.filesystem import locate
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch_folders", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,8 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RiskloomError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,10 +44,16 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem.deleteOnExit(location)
     made = _made_in_scope.get()
     if made is not None:
-        made.append((filesystem, location))
+        made.append((spark, path))
     return path
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = locate(spark, own_folder)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block on leaving it, for long-lived jobs."""
@@ -51,14 +63,30 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for filesystem, location in made:
-            filesystem.delete(location, True)
-            filesystem.cancelDeleteOnExit(location)
+        for spark, path in made:
+            _remove(spark, path)
+
+
+def _store(rows: DataFrame, own_folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(own_folder, mode="append", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, partition columns last."""
+    return _store(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class RollingTable:
+    """The state of a loop as a scratch table. Each version is removed once the next is written."""
 
+    def __init__(self):
+        self._folder = None
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from the last version, and return the new one."""
+        earlier, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = _store(rows, self._folder)
+        if earlier:
+            _remove(rows.sparkSession, earlier)
+        return stored

@@ -1,5 +1,7 @@
 """Plain Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of the table at ``path`` and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,7 @@
 """The physical plans keep the properties that make them scale."""
 
+import re
+
 import pytest
 
 from riskloom.queries import decisions, estimates, evaluation, history, uploads
@@ -29,7 +31,7 @@ def test_summaries_run_the_models_once_and_sort_only_for_the_features(plan_of, q
 def test_orderings_shuffle_their_rows_once_and_never_into_one_partition(plan_of, query):
     plan = plan_of(query)
     assert plan.count("Exchange shufflepartitionidpassthrough") == 1
-    assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop", "Python"))
+    assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop", "Python", "lambda"))
 
 
 @pytest.mark.parametrize("query", [history.stratified_folds, estimates.approx_rank_scores])
@@ -45,3 +47,8 @@ def test_columns_and_filters_reach_the_scan(plan_of):
     plan = plan_of(decisions.decision_summary_by_upload, "formatted")
     assert "ReadSchema: struct<row_id:bigint,upload_id:bigint,amount:double>" in plan
     assert "LessThanOrEqual(probability,1.0)" in plan
+
+
+def test_a_split_is_read_from_its_own_partition(plan_of):
+    plan = plan_of(lambda *folder: history.prepare_training_set(*folder).where("split = 'test'"), "formatted")
+    assert re.search(r"PartitionFilters: .*split#\d+ = test", plan)
