@@ -10,10 +10,12 @@ from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import segment_number
 from riskloom.plans.scoring import Model, fraud_threshold, predict_batches
 from riskloom.schema import CONTENT
-from riskloom.sources.commits import CommittedTable, KeyedTable
+from riskloom.sources.commits import CommittedTable
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.scratch import materialize, scratch_scope
 
 ARRIVAL_ORDER = ("arrived_at", "upload_id")
+MIN_CURRENT_SHARE = 0.5
 
 
 class TrainingTable:
@@ -42,27 +44,39 @@ class TrainingTable:
 class ResultsTable:
     """The scored rows of each file name's latest upload.
 
-    Rows are written once and never rewritten. A register says which upload of each name is the
-    current one; it is committed after the rows, and that commit is what replaces a file's results.
+    A register says which upload of each name is the current one, and which commit holds its rows. It
+    is committed after the rows, and that is what replaces a file's results. Readers open only commits
+    that the register names, and once most of a commit's rows are replaced the rest move on to the
+    newest, so at least ``MIN_CURRENT_SHARE`` of what is read is current.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.rows = CommittedTable(spark, f"{path}/rows")
-        self.register = KeyedTable(spark, f"{path}/register", "file_name", ARRIVAL_ORDER)
+        self.register = KeyedTable(spark, f"{path}/register", "file_name", (*ARRIVAL_ORDER, "commit"))
 
+    @scratch_scope()
     def apply(self, uploads: DataFrame, upload_rows: DataFrame, model: Model) -> None:
         """Score those of ``uploads`` that are later than what the table holds under their name."""
-        number = self.register.changes.next_number()
-        with scratch_scope():
-            winners = materialize(self._newer(uploads.select("file_name", *ARRIVAL_ORDER), number))
-            wanted = winners.select("upload_id")
-            rows = join_lookup(upload_rows, wanted, ["upload_id"], "row_id", reread=True)
-            label = fraud_label(F.col("fraud_probability"), fraud_threshold(model))
-            scored = predict_batches(rows, model).select(
-                "row_index", "upload_id", "row_id", "fraud_probability", label.alias("fraud_label")
-            )
-            self.rows.commit(scored, number)
-            self.register.upsert(winners, number)
+        number = self.register.manifests.next_number()
+        # On a tie the held upload must win, so an offered one ranks as if it came before all commits.
+        offered = uploads.selectExpr("file_name", *ARRIVAL_ORDER, "-1L AS commit", "0L AS size", "0L AS commit_size")
+        current = materialize(self.register.winners(offered.union(self.register.read()) if number else offered))
+
+        label = fraud_label(F.col("fraud_probability"), fraud_threshold(model))
+        rows = predict_batches(_rows_of(upload_rows, current.where("commit < 0")), model).select(
+            "row_index", "upload_id", "row_id", "fraud_probability", label.alias("fraud_label")
+        )
+        depleted = _depleted_commits(current)
+        if depleted:
+            rows = rows.unionByName(_rows_of(self.rows.read(depleted), current.where(current.commit.isin(depleted))))
+        self.rows.commit(rows, number)
+
+        written = self.rows.read([number])
+        placed = current.where(current.commit.isin(-1, *depleted)).join(
+            written.groupBy("upload_id").count(), "upload_id", "left"
+        )
+        place = f"{number}L AS commit", "coalesce(count, 0) AS size", f"{written.count()}L AS commit_size"
+        self.register.upsert(placed.selectExpr("file_name", *ARRIVAL_ORDER, *place), number)
 
     def catch_up(self, uploads: DataFrame, upload_rows: DataFrame, model: Model, passes: int) -> None:
         """Apply a backlog in arrival order, in equal passes, so that a stop costs one pass at most."""
@@ -73,12 +87,18 @@ class ResultsTable:
             self.apply(uploads.where(pass_number == number), upload_rows, model)
 
     def read(self) -> DataFrame:
-        current = materialize(self.register.read().select("upload_id", "file_name"))
-        rows = self.rows.read(self.register.changes.commits())
-        return join_lookup(rows, current, ["upload_id"], "row_id").select("file_name", *rows.columns)
-
-    def _newer(self, offered: DataFrame, number: int) -> DataFrame:
-        if number == 0:
-            return self.register.winners(offered)
-        held = self.register.read()
-        return self.register.winners(offered.union(held)).join(held, "upload_id", "left_anti")
+        current = materialize(self.register.read().where("size > 0"))
+        holding = [commit for (commit,) in current.select("commit").distinct().collect()]
+        rows = self.rows.read(holding or [0])
+        named = join_lookup(rows, current.select("upload_id", "file_name"), ["upload_id"], "row_id")
+        return named.select("file_name", *rows.columns)
+
+
+def _rows_of(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    return join_lookup(rows, uploads.select("upload_id"), ["upload_id"], "row_id", reread=True)
+
+
+def _depleted_commits(current: DataFrame) -> list[int]:
+    """The commits that still hold current rows, but mostly replaced ones."""
+    shares = current.where("size > 0").groupBy("commit").agg(F.expr("sum(size) / max(commit_size) AS share"))
+    return [row.commit for row in shares.where(F.col("share") < MIN_CURRENT_SHARE).collect()]

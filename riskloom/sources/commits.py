@@ -9,12 +9,9 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.sources.filesystem import finished_folders
-
-COMMITS_PER_SNAPSHOT = 32
+from riskloom.sources.filesystem import exists, finished_folders
 
 
 class CommittedTable:
@@ -32,57 +29,31 @@ class CommittedTable:
     def next_number(self) -> int:
         return max(self.commits(), default=-1) + 1
 
-    def commit(self, rows: DataFrame, number: int | None = None) -> None:
+    def has(self, number: int) -> bool:
+        return exists(self.spark, f"{self.folder(number)}/_SUCCESS")
+
+    def before(self, number: int) -> int | None:
+        """The last finished commit below ``number``. The history is only listed if there is a gap."""
+        if self.has(number - 1):
+            return number - 1
+        return max((commit for commit in self.commits() if commit < number), default=None)
+
+    def commit(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` as the given commit, by default the next one."""
-        folder = self._folder(self.next_number() if number is None else number)
+        folder = self.folder(self.next_number() if number is None else number)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("overwrite").parquet(folder)
+        marked.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of these commits, by default of all."""
         numbers = self.commits() if numbers is None else numbers
         if not numbers:
             raise InputError(f"Nothing has been committed to {self.path}")
-        return self.spark.read.parquet(*map(self._folder, numbers))
+        return self.spark.read.parquet(*map(self.folder, numbers))
 
     def latest(self) -> DataFrame:
         """The rows of the last commit alone."""
         return self.read(self.commits()[-1:])
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
         return f"{self.path}/commit-{number:010d}"
-
-
-class KeyedTable:
-    """A table with one row per key, in which the row that is greatest by ``precedence`` wins.
-
-    An upsert writes only its own rows, so its cost doesn't grow with the table, and readers pick
-    each key's winner. Every ``COMMITS_PER_SNAPSHOT``-th commit holds the whole table, which keeps
-    the number of folders to read small. Upserts can come in any order and any number of times.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, precedence: Sequence[str] = ()):
-        self.changes = CommittedTable(spark, path)
-        self.key = key
-        self.precedence = list(precedence)
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Merge ``rows`` in as commit ``number``."""
-        earlier = [commit for commit in self.changes.commits() if commit < number]
-        if earlier and number % COMMITS_PER_SNAPSHOT == 0:
-            rows = self.winners(self._since_snapshot(earlier).unionByName(rows))
-        self.changes.commit(rows, number)
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self.winners(self._since_snapshot(self.changes.commits()))
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """Reduce competing rows to the one that this table would keep for each key."""
-        others = [name for name in rows.columns if name not in (self.key, *self.precedence)]
-        winner = F.max(F.struct(*self.precedence, *others)).alias("winner")
-        return rows.groupBy(self.key).agg(winner).select(self.key, "winner.*").select(*rows.columns)
-
-    def _since_snapshot(self, numbers: list[int]) -> DataFrame:
-        start = max((n for n in numbers if n % COMMITS_PER_SNAPSHOT == 0), default=0)
-        return self.changes.read([number for number in numbers if number >= start])

@@ -1,5 +1,8 @@
 """Path lookups on whichever file system Spark reads from: local, HDFS or an object store."""
 
+import re
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,8 +13,26 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    filesystem, glob = locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + "/" + pattern)
+    return filesystem.globStatus(glob) or []
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that fit a glob pattern. The folder's own name is taken literally."""
+    return sorted(status.getPath().toUri().getPath() for status in _glob(spark, folder, pattern))
+
+
+def has_matches(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether there are any such paths, without fetching them."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Name the folders directly under ``parent`` that a Spark write has completed."""
-    filesystem, pattern = locate(spark, f"{parent}/*/_SUCCESS")
-    markers = filesystem.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [marker.split("/")[-2] for marker in matching(spark, parent, "*/_SUCCESS")]

@@ -5,12 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.decisions import PRECEDENCE, current_scores, with_decisions
 from riskloom.schema import DELIVERY_SCHEMA
-from riskloom.sources.commits import KeyedTable
+from riskloom.sources.keyed import KeyedTable, id_range
 from riskloom.streaming.arrivals import CATCH_UP, Pace, start_writing, watch_parquet
 
+ROWS_PER_RANGE = 4_000_000
+
 
 def _decisions(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/decisions", "row_id", PRECEDENCE)
+    return KeyedTable(spark, f"{output_dir}/decisions", "row_id", PRECEDENCE, id_range("row_id", ROWS_PER_RANGE))
 
 
 def start_decision_upserts(

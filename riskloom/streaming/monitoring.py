@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.errors import InputError
 from riskloom.functions.scores import DEFAULT_THRESHOLD
 from riskloom.operators.metrics import confusion_counts, evaluable
 from riskloom.operators.outcomes import sliding_confusion, with_day
 from riskloom.operators.summaries import HEADLINE_COUNTS, batch_summary
 from riskloom.plans.scoring import Model, fraud_threshold, predict_batches
 from riskloom.schema import LABELLED_SCORE_SCHEMA, MEASURES, UPLOAD_ROW_SCHEMA
-from riskloom.sources.commits import CommittedTable, KeyedTable
+from riskloom.sources.commits import CommittedTable
+from riskloom.sources.keyed import KeyedTable
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_parquet
 from riskloom.streaming.arrivals import CATCH_UP, Pace, start_writing, watch_parquet
 
@@ -37,30 +40,47 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """Score arriving uploads and keep the headline counts per day of arrival.
 
-    An upload must arrive within one micro-batch. Its counts go into a ledger under its id, so it
-    counts once even if a later batch brings it again. Dates are looked up in the table at
-    ``uploads_path`` after each batch, so an upload registered there late is counted from then on.
+    An upload must arrive within one micro-batch, so a limit on files per batch, which could tear it,
+    is refused; ``streaming.rescoring`` handles uploads in pieces. Its counts go into a ledger under its
+    id, so it counts once even if a later batch brings it again, and only the days that a batch touches
+    are added up anew. An upload that the table at ``uploads_path`` doesn't date yet waits until it does.
     """
-    ledger = KeyedTable(spark, f"{output_dir}/upload_counts", "upload_id")
+    if pace.max_files_per_batch:
+        raise InputError("A limit on files per batch could tear an upload; daily totals can't have one")
+    ledger = KeyedTable(spark, f"{output_dir}/upload_counts", "upload_id", ranges=F.unix_date("arrival_date"))
+    undated, totals = CommittedTable(spark, f"{output_dir}/undated_uploads"), _daily_totals(spark, output_dir)
 
     def update(rows: DataFrame, number: int) -> None:
+        earlier = totals.before(number)
         summary = batch_summary(predict_batches(rows, model), ["upload_id"], fraud_threshold(model))
-        ledger.upsert(summary.select("upload_id", *HEADLINE_COUNTS), number)
-        totals = (
-            ledger.read()
-            .join(read_parquet(spark, uploads_path), "upload_id")
-            .groupBy(F.to_date("arrived_at").alias("arrival_date"))
-            .agg(
-                F.count("*").alias("upload_count"),
-                *(F.sum(name).alias(name) for name in HEADLINE_COUNTS),
-            )
-        )
-        _daily_totals(spark, output_dir).commit(totals, number)
+        counts = summary.select("upload_id", *HEADLINE_COUNTS)
+        if earlier is not None:
+            counts = counts.union(undated.read([earlier])).distinct()
+        dated = _with_arrival_dates(materialize(counts), read_parquet(spark, uploads_path))
+        undated.commit(dated.where("registered IS NULL").select(*counts.columns), number)
+
+        entries = dated.where("registered").drop("registered")
+        ledger.upsert(entries, number)
+        days = ledger.read(ledger.buckets_of(entries), number).groupBy("arrival_date")
+        fresh = days.agg(F.count("*").alias("upload_count"), *(F.sum(name).alias(name) for name in HEADLINE_COUNTS))
+        if earlier is not None:
+            renewed = fresh.selectExpr("arrival_date AS renewed")
+            fresh = fresh.union(totals.read([earlier]).join(renewed, F.expr("arrival_date <=> renewed"), "left_anti"))
+        totals.commit(fresh, number)
 
     rows = watch_parquet(spark, input_dir, UPLOAD_ROW_SCHEMA, pace)
     return start_writing(rows.select("row_id", "upload_id", *MEASURES), update, output_dir, pace)
 
 
+def _with_arrival_dates(counts: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Look the uploads up, reading only the register's row groups within the range of their ids."""
+    lowest, highest = counts.agg(F.min("upload_id"), F.max("upload_id")).first()
+    dates = uploads.where(F.col("upload_id").between(lowest or 0, highest or 0)).selectExpr(
+        "upload_id", "to_date(arrived_at) AS arrival_date", "true AS registered"
+    )
+    return materialize(counts.join(dates, "upload_id", "left"))
+
+
 def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Uploads, rows, high and medium risk rows and frauds for each day of arrival."""
     return _daily_totals(spark, output_dir).latest()
