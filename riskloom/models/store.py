@@ -2,7 +2,8 @@
 
 A model folder has a ``raw`` table and, after calibration, a ``calibrated`` one. Trees and ordered
 feature names are written together as one commit, so a reader gets the previous save or the new
-one, never a mixture or half of one.
+one, never a mixture or half of one. A calibrated model names the raw save that it was made for, and
+is refused once that has been replaced.
 """
 
 from collections.abc import Sequence
@@ -44,6 +45,7 @@ _SAVED_MODEL = pa.schema(
         "slope_a": pa.float64(),
         "offset_b": pa.float64(),
         "threshold": pa.float64(),
+        "raw_save": pa.int64(),
     }
 )
 
@@ -85,18 +87,30 @@ def saved_fingerprint(spark: SparkSession, model_dir: str) -> str | None:
     return table.latest().select("fingerprint").first()[0] if table.commits() else None
 
 
+def _raw_save(spark: SparkSession, model_dir: str) -> int:
+    return CommittedTable(spark, f"{model_dir}/raw").next_number() - 1
+
+
+def has_model(spark: SparkSession, model_dir: str) -> bool:
+    """Whether the folder holds a completely saved raw model."""
+    return _raw_save(spark, model_dir) >= 0
+
+
 def save_calibrated_model(spark: SparkSession, ensemble: CalibratedModel, model_dir: str) -> None:
-    """Make ``ensemble``, with its sigmoids and threshold, the folder's calibrated model."""
+    """Make ``ensemble``, with its sigmoids and threshold, the calibration of the folder's raw model."""
+    shared = {"threshold": ensemble.threshold, "raw_save": _raw_save(spark, model_dir)}
     records = [
-        model._asdict() | sigmoid._asdict() | {"fold": fold, "threshold": ensemble.threshold}
+        model._asdict() | sigmoid._asdict() | shared | {"fold": fold}
         for fold, (model, sigmoid) in enumerate(zip(ensemble.models, ensemble.sigmoids))
     ]
     _save(spark, f"{model_dir}/calibrated", records)
 
 
 def load_calibrated_model(spark: SparkSession, model_dir: str) -> CalibratedModel:
-    """Load the folder's calibrated model; raise ModelError if there is none."""
+    """Load the folder's calibrated model; raise ModelError unless its raw model has one."""
     records = sorted(_load(spark, f"{model_dir}/calibrated"), key=lambda record: record["fold"])
+    if records[0].get("raw_save") != _raw_save(spark, model_dir):
+        raise ModelError(f"The calibrated model in {model_dir} was made for a replaced model; train again")
     return CalibratedModel(
         tuple(_model_from(record) for record in records),
         tuple(Sigmoid(record["slope_a"], record["offset_b"]) for record in records),
