@@ -1,4 +1,4 @@
-"""Graph algorithms as a logarithmic number of joins. Every round is stored, so none is ever redone."""
+"""Graph algorithms as a logarithmic number of joins. Every step is stored, so none is ever redone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

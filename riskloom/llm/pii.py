@@ -28,10 +28,10 @@ class Bootstrap:
 
     A pattern needs ``min_support`` known identifiers of one kind, and their confidences must add up to
     ``min_confidence`` of all identifiers it encloses, plus one. What it discovers is worth at most
-    ``damping`` of a seed, and ``rounds`` bounds the steps from a seed; both keep the meaning from drifting.
+    ``damping`` of a seed, and ``iterations`` bounds the steps from a seed; both keep the meaning from drifting.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
     damping: float = 0.9
@@ -89,7 +89,7 @@ def learn(found: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap
     graph = materialize(found.select("instance", F.explode("patterns").alias("pattern")).distinct())
 
     known, known_count = certain, certain.count()
-    for _ in range(max(settings.rounds, 1)):
+    for _ in range(max(settings.iterations, 1)):
         patterns = materialize(_trusted_patterns(graph, known, settings))
         known = materialize(_likeliest_kinds(certain.unionByName(_enclosed(graph, patterns, settings))))
         earlier_count, known_count = known_count, known.count()

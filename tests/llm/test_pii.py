@@ -66,15 +66,15 @@ def test_endless_runs_neither_overflow_nor_stall(spark):
     assert found_values(spark, texts) == [[("email", "me@example.org")]] * len(texts)
 
 
-def test_patterns_discover_unseen_forms_round_by_round(spark, as_if_huge):
+def test_patterns_discover_unseen_forms_step_by_step(spark, as_if_huge):
     found = found_values(spark, CHAIN)
     assert found[0] == [("phone", "+44 20 7946 0000")]
     assert found[7] == [("phone", "555-0100")]
     assert found[-3:] == [[("phone", "555-0199")], [("phone", "555 0100")], []]
 
 
-def test_one_round_trusts_only_what_the_seeds_vouch_for(spark):
-    patterns = learn(collect_mentions(documents(spark, CHAIN)), settings=Bootstrap(rounds=1)).patterns
+def test_one_iteration_trusts_only_what_the_seeds_vouch_for(spark):
+    patterns = learn(collect_mentions(documents(spark, CHAIN)), settings=Bootstrap(iterations=1)).patterns
     assert tuples(patterns) == [(pattern, "phone", round(7 / 11, 9)) for pattern in ("me on {number}", "on {number}")]
 
 
