@@ -9,9 +9,12 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from riskloom.errors import RiskloomError
-from riskloom.models.boosting import PRESETS
-from riskloom.plans import preparation, reporting, scoring, training
+from riskloom.models.boosting import PRESETS, Preset
+from riskloom.models.explanations import SAMPLE_SIZE
+from riskloom.operators.splits import TRAIN_SHARE
+from riskloom.plans import preparation, promotion, reporting, scoring, training
 from riskloom.plans.ingestion import load_csv_folder
+from riskloom.plans.merging import TrainingTable
 from riskloom.queries.catalog import all_queries
 from riskloom.session import get_session
 from riskloom.sources.tables import read_parquet, replace_table
@@ -19,39 +22,50 @@ from riskloom.streaming.arrivals import Pace
 from riskloom.streaming.decisions import start_decision_upserts
 from riskloom.streaming.deduplication import start_deduplication
 from riskloom.streaming.monitoring import start_daily_totals, start_weekly_confusion
+from riskloom.streaming.rescoring import start_rescoring
 from riskloom.streaming.scoring import start_file_scoring
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files into one typed table."""
-    print(f"Loaded {load_csv_folder(spark, args.input, args.output).count()} transactions")
+    print(f"Loaded {load_csv_folder(spark, args.input, args.output, args.multiline).count()} transactions")
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a history table into train and test tables with features."""
-    data = preparation.build_training_data(read_parquet(spark, args.input))
-    preparation.write_training_tables(data, args.output).groupBy("split").count().show()
+    history = read_parquet(spark, args.input)
+    preparation.write_training_tables(history, args.output, args.train_share).groupBy("split").count().show()
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, calibrate and save a model, and report on it."""
-    preset = PRESETS[args.preset]
-    preset = replace(preset, trees=preset.trees if args.trees is None else args.trees)
+    preset = _preset(args)
     if args.format == "csv":
-        run = training.train_from_csv_folder(spark, args.input, args.model, args.output, preset)
+        settings = args.train_share, args.sample_size, args.own_columns, args.multiline
+        run = training.train_from_csv_folder(spark, args.input, args.model, args.output, preset, *settings)
     else:
-        data = preparation.build_training_data(read_parquet(spark, args.input))
-        run = training.run_training(data, args.model, args.output, preset)
+        data = preparation.build_training_data(read_parquet(spark, args.input), args.train_share)
+        run = training.run_training(data, args.model, args.output, preset, args.sample_size)
     run.summary.show(vertical=True, truncate=False)
 
 
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain on a history and its labelled uploads; replace the saved model if the new one is better."""
+    merged = TrainingTable(spark, f"{args.output}/training_table")
+    merged.add_history(read_parquet(spark, args.input))
+    merged.add_uploads(read_parquet(spark, args.upload_rows))
+    promotion.retrain(merged.read(), args.model, args.output, _preset(args))
+    read_parquet(spark, f"{args.output}/decision").show(vertical=True)
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV files, or a table of uploaded rows, with a saved model."""
     if args.format == "csv":
-        scored = scoring.score_csv_folder(spark, args.input, args.model, args.output, args.calibrated)
+        settings = args.calibrated, args.threshold, args.own_columns, args.multiline
+        scored = scoring.score_csv_folder(spark, args.input, args.model, args.output, *settings)
     else:
         rows = read_parquet(spark, args.input)
-        scored = scoring.score_table(rows, _model(spark, args), f"{args.output}/scores")
+        scored = scoring.score_table(rows, _model(spark, args), f"{args.output}/scores", args.threshold)
     scored.groupBy("fraud_label").count().show()
 
 
@@ -62,9 +76,14 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def watch_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score CSV files as they arrive."""
-    model = _model(spark, args)
-    start_file_scoring(spark, args.input, args.output, model, _pace(args)).awaitTermination()
+    """Score CSV files as they arrive, with a results file and dashboard figures for each."""
+    settings = _model(spark, args), _pace(args), args.threshold, args.own_columns
+    start_file_scoring(spark, args.input, args.output, *settings, reports=True).awaitTermination()
+
+
+def watch_rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the scores of uploads right as their rows arrive in pieces."""
+    start_rescoring(spark, args.input, args.output, _model(spark, args), _pace(args)).awaitTermination()
 
 
 def watch_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +119,11 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> scoring.Model:
     return scoring.deployed_model(spark, args.model, args.calibrated)
 
 
+def _preset(args: argparse.Namespace) -> Preset:
+    preset = PRESETS[args.preset]
+    return preset if args.trees is None else replace(preset, trees=args.trees)
+
+
 def _pace(args: argparse.Namespace) -> Pace:
     return Pace(args.every, args.max_files)
 
@@ -114,6 +138,17 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--model", required=True, help="model folder")
     scorer = argparse.ArgumentParser(add_help=False, parents=[model])
     scorer.add_argument("--calibrated", action="store_true", help="use the calibrated ensemble")
+    records = argparse.ArgumentParser(add_help=False)
+    records.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    columns = argparse.ArgumentParser(add_help=False)
+    columns.add_argument("--own-columns", action="store_true", help="the measures are the training header's")
+    cut = argparse.ArgumentParser(add_help=False)
+    cut.add_argument("--threshold", type=float, help="probability from which a row is a fraud; default: the model's")
+    split = argparse.ArgumentParser(add_help=False)
+    split.add_argument("--train-share", type=float, default=TRAIN_SHARE, help="earliest share of rows to train on")
+    learner = argparse.ArgumentParser(add_help=False, parents=[model])
+    learner.add_argument("--preset", choices=PRESETS, default="main")
+    learner.add_argument("--trees", type=int, help="number of trees; default: the preset's")
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", help="keep running, e.g. '1 minute'; default: catch up and stop")
     pace.add_argument("--max-files", type=int, help="most files to take per batch")
@@ -132,14 +167,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(load, folders)
-    add(prepare, folders)
-    trainer = add(train, folders, formats, model)
-    trainer.add_argument("--preset", choices=PRESETS, default="main")
-    trainer.add_argument("--trees", type=int, help="number of trees; default: the preset's")
-    add(score, folders, formats, scorer)
+    add(load, folders, records)
+    add(prepare, folders, split)
+    trainer = add(train, folders, formats, learner, split, columns, records)
+    trainer.add_argument("--sample-size", type=int, default=SAMPLE_SIZE, help="test rows to explain")
+    add(promote, folders, learner).add_argument("--upload-rows", required=True, help="table of uploaded rows")
+    add(score, folders, formats, scorer, cut, columns, records)
     add(report, folders).add_argument("--deliveries", required=True, help="table of probabilities")
-    add(watch_files, folders, scorer, pace)
+    add(watch_files, folders, scorer, cut, columns, pace)
+    add(watch_rows, folders, scorer, pace)
     add(watch_history, folders, pace)
     add(watch_deliveries, folders, pace)
     totals = add(watch_uploads, folders, scorer, pace)

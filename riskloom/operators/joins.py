@@ -43,7 +43,7 @@ def join_lookup(
     how: str = "inner",
     reread: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is 'inner' or 'left'.
+    """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is 'inner', 'left' or 'left_anti'.
 
     A lookup measured to be small is broadcast. Otherwise both sides are shuffled, and a key with
     more rows than one task should get is salted: its rows scatter by ``spread_by``, a column that

@@ -21,12 +21,12 @@ from riskloom.operators.quality import without_nan
 from riskloom.operators.ranking import with_rank_scores
 from riskloom.operators.summaries import batch_categories, batch_summary, histogram
 from riskloom.plans.ingestion import read_csv_folder
+from riskloom.schema import RESULT_COLUMNS
+from riskloom.sources.csv_columns import USUAL_MEASURES, Measures, measures_of_model
 from riskloom.sources.csv_writer import write_annotated_files
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import replace_table
 
-RESULT_COLUMNS = ("fraud_probability", "rank_score", "risk_category", "fraud_label")
-
 Model = TreeModel | CalibratedModel
 
 
@@ -46,8 +46,18 @@ def deployed_model(spark: SparkSession, model_dir: str, calibrated: bool = False
     return load_calibrated_model(spark, model_dir) if calibrated else load_model(spark, model_dir)
 
 
-def fraud_threshold(model: Model) -> float:
-    """A calibrated model brings its tuned threshold; a raw one is cut at 0.5."""
+def file_measures(model: Model, own_columns: bool) -> Measures:
+    """The columns to read from CSV files: the usual thirty, or those that the model was trained on."""
+    if not own_columns:
+        return USUAL_MEASURES
+    members = model.models if isinstance(model, CalibratedModel) else [model]
+    return measures_of_model(name for member in members for name in member.feature_names)
+
+
+def fraud_threshold(model: Model, chosen: float | None = None) -> float:
+    """Unless one is ``chosen``, a calibrated model brings its tuned threshold and a raw one is cut at 0.5."""
+    if chosen is not None:
+        return chosen
     return model.threshold if isinstance(model, CalibratedModel) else DEFAULT_THRESHOLD
 
 
@@ -59,7 +69,11 @@ def predict_batches(rows: DataFrame, model: Model, batching: Batching = UPLOADS)
 
 
 def score_batches(
-    rows: DataFrame, model: Model, batching: Batching = UPLOADS, extras: Sequence[str] = ()
+    rows: DataFrame,
+    model: Model,
+    batching: Batching = UPLOADS,
+    extras: Sequence[str] = (),
+    threshold: float | None = None,
 ) -> DataFrame:
     """Give each row's two batching columns, any ``extras`` with NaN as null, and the four results.
 
@@ -71,39 +85,47 @@ def score_batches(
         materialize(without_nan(predicted)), "fraud_probability", batching.order, [batching.batch]
     )
     return ranked.withColumn(
-        "fraud_label", fraud_label(F.col("fraud_probability"), fraud_threshold(model))
+        "fraud_label", fraud_label(F.col("fraud_probability"), fraud_threshold(model, threshold))
     )
 
 
-def score_table(upload_rows: DataFrame, model: Model, path: str) -> DataFrame:
+def score_table(upload_rows: DataFrame, model: Model, path: str, threshold: float | None = None) -> DataFrame:
     """Write the uploaded rows, whole and with the four results, in place of the table at ``path``.
 
     The results are joined back at the end, so that wide rows stay out of the ranking.
     """
-    results = score_batches(upload_rows, model).select("row_id", *RESULT_COLUMNS)
+    results = score_batches(upload_rows, model, threshold=threshold).select("row_id", *RESULT_COLUMNS)
     return replace_table(without_nan(upload_rows).join(results, "row_id"), path)
 
 
 def score_csv_folder(
-    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, calibrated: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str,
+    output_dir: str,
+    calibrated: bool = False,
+    threshold: float | None = None,
+    own_columns: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Score every CSV file of a folder, and return the written ``scores`` table.
 
     ``output_dir`` also gets ``results``, each file again with the four results appended;
-    ``rejected_files``; and per file a ``summary``, its ``categories`` and a ``histogram``.
+    ``rejected_files``; and per file a ``summary``, its ``categories`` and a ``histogram``. With
+    ``own_columns`` a file needs just the columns that the model was trained on, whichever they are.
     """
     model = deployed_model(spark, model_dir, calibrated)
-    files = read_csv_folder(spark, input_dir, output_dir)
+    files = read_csv_folder(spark, input_dir, output_dir, file_measures(model, own_columns), multiline)
     scores = replace_table(
-        score_batches(files.transactions, model, FILES, ["time_s", "amount"]),
+        score_batches(files.transactions, model, FILES, ["time_s", "amount"], threshold),
         f"{output_dir}/scores",
     )
     results = scores.select(*FILES, *RESULT_COLUMNS)
-    summary = batch_summary(scores, ["file_id"], fraud_threshold(model))
+    summary = batch_summary(scores, ["file_id"], fraud_threshold(model, threshold))
     side_by_side(
         spark,
         [
-            lambda: write_annotated_files(files, results, f"{output_dir}/results"),
+            lambda: write_annotated_files(files, results, f"{output_dir}/results", multiline=multiline),
             lambda: replace_table(summary, f"{output_dir}/summary"),
             lambda: replace_table(batch_categories(summary, ["file_id"]), f"{output_dir}/categories"),
             lambda: replace_table(histogram(scores, ["file_id"]), f"{output_dir}/histogram"),

@@ -1,6 +1,6 @@
 """The CSV queries' results, stated in plain SQL."""
 
-from riskloom.sources.csv_reader import MEASURE_HEADERS
+from riskloom.sources.csv_columns import MEASURE_HEADERS
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*),'
 _NUMBER = r"[+-]?(inf|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)"

@@ -13,9 +13,9 @@ from riskloom.operators.features import feature_vector, with_features
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.quality import upload_verdicts
 from riskloom.plans.merging import ResultsTable
-from riskloom.plans.scoring import RESULT_COLUMNS, predict_batches, score_batches, score_table
+from riskloom.plans.scoring import predict_batches, score_batches, score_table
 from riskloom.queries.inputs import predicted_uploads, read_holdout, read_upload_rows
-from riskloom.schema import DERIVED_FEATURES
+from riskloom.schema import DERIVED_FEATURES, RESULT_COLUMNS
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_table
 

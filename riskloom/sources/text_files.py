@@ -5,6 +5,10 @@ A file too large for one writer, or for one compressed stream, can also come cut
 pieces: a folder whose name ends in ``.pieces`` is read as one file, its pieces in name order.
 """
 
+import re
+from itertools import count
+from urllib.parse import quote
+
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -13,16 +17,22 @@ from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.errors import InputError
 from riskloom.operators.joins import join_lookup
-from riskloom.sources.filesystem import locate
+from riskloom.sources.filesystem import has_matches, locate, matching
 from riskloom.sources.scratch import materialize
 
 PIECE_NAME = r"(?<=\.pieces)/[^/]+$"
+# Spark never reads names of this form, which its own markers and checksums have too.
+_HIDDEN_NAME = "[_.]*"
+_MARKER_PATH = re.compile(r"/(_SUCCESS|_spark_metadata|[^/]*\.crc)$")
+
 
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None = None) -> DataFrame:
+    """Scan all files below a folder into ``line_text``, with the ``path`` and ``block`` it is in.
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Scan all files below a folder into ``line_text``, with the ``path`` and ``block`` it is in."""
+    Lines end at ``line_end``, by default at a line feed, a carriage return or both.
+    """
     try:
-        text = reader.text(folder, recursiveFileLookup=True)
+        text = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
     except AnalysisException as error:
         raise InputError(f"Can't read files at {folder}: {error.getMessage()}") from error
     return text.selectExpr(
@@ -53,11 +63,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(scan_text(spark.read, folder), folder)
 
 
+def file_ids(paths: DataFrame, folder: str) -> DataFrame:
+    """The distinct ids of the files below ``folder`` whose URIs are in the column ``path``."""
+    return paths.select(_file_id(paths.sparkSession, folder).alias("file_id")).distinct()
+
+
 def listed_files(scanned: DataFrame, folder: str) -> DataFrame:
     """The ids in a batch scan's own file listing. Unlike its lines, they include zero-byte files."""
-    spark = scanned.sparkSession
-    paths = spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
-    return paths.select(_file_id(spark, folder).alias("file_id")).distinct()
+    return file_ids(_path_table(scanned.sparkSession, scanned.inputFiles()), folder)
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the files and folders that a scan passes over because their names start with ``_`` or ``.``."""
+    hidden = []
+    for depth in count():
+        if not has_matches(spark, folder, "*/" * depth + "*"):
+            break
+        hidden += matching(spark, folder, "*/" * depth + _HIDDEN_NAME)
+    return file_ids(_path_table(spark, [quote(path) for path in hidden if not _MARKER_PATH.search(path)]), folder)
+
+
+def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
 def _file_id(spark: SparkSession, folder: str) -> Column:

@@ -9,8 +9,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.filesystem import exists
 from riskloom.sources.scratch import scratch_scope
 
 
@@ -61,3 +63,21 @@ def start_writing(
         .trigger(**pace.trigger)
         .start()
     )
+
+
+def files_of_batch(spark: SparkSession, output_dir: str, number: int) -> DataFrame:
+    """The ``path`` of every file in a micro-batch, also of zero-byte ones, which give it no rows.
+
+    The checkpoint says how far into the source's log of files each batch reaches.
+    """
+
+    def reach(batch: int) -> int:
+        if batch < 0:
+            return -1
+        offsets = spark.read.schema("logOffset bigint").json(f"{output_dir}/checkpoint/offsets/{batch}")
+        return offsets.dropna().first().logOffset
+
+    first, last = reach(number - 1) + 1, reach(number)
+    entries = [f"{output_dir}/checkpoint/sources/0/{entry}" for entry in range(first, last + 1)]
+    logs = [entry if exists(spark, entry) else f"{entry}.compact" for entry in entries]
+    return spark.read.schema("path string, batchId bigint").json(logs).where(F.col("batchId") >= first).select("path")

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.concurrency import side_by_side
 from riskloom.errors import InputError
-from riskloom.plans.scoring import FILES, Model, score_batches
+from riskloom.operators.summaries import dashboard
+from riskloom.plans.ingestion import with_unread_files
+from riskloom.plans.scoring import FILES, Model, file_measures, fraud_threshold, score_batches
 from riskloom.sources.commits import CommittedTable
 from riskloom.sources.csv_reader import parse_transactions
-from riskloom.sources.text_files import PIECE_NAME, number_lines, scan_text
-from riskloom.streaming.arrivals import CATCH_UP, Pace, start_writing
+from riskloom.sources.csv_writer import write_annotated_files
+from riskloom.sources.text_files import PIECE_NAME, file_ids, number_lines, scan_text
+from riskloom.streaming.arrivals import CATCH_UP, Pace, files_of_batch, start_writing
 
 
 def _scores(spark: SparkSession, output_dir: str) -> CommittedTable:
@@ -19,21 +23,49 @@ def _rejected_files(spark: SparkSession, output_dir: str) -> CommittedTable:
     return CommittedTable(spark, f"{output_dir}/rejected_files")
 
 
+def _reports(spark: SparkSession, output_dir: str) -> CommittedTable:
+    return CommittedTable(spark, f"{output_dir}/reports")
+
+
 def start_file_scoring(
-    spark: SparkSession, input_dir: str, output_dir: str, model: Model, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model: Model,
+    pace: Pace = CATCH_UP,
+    threshold: float | None = None,
+    own_columns: bool = False,
+    reports: bool = False,
 ) -> StreamingQuery:
-    """Score arriving files, each by its own header and as its own batch; note those rejected.
+    """Score arriving files, each by its own header and as its own batch; note all that are rejected.
+
+    With ``reports``, each accepted file is also written again with its results, under
+    ``results/batch=<n>``, and every file gets a row of dashboard figures.
 
     A micro-batch always holds whole files, so any number of them are scored in one pass. Only a
     limit on files per batch could tear a file that comes in pieces, so the two don't go together.
     """
+    threshold = fraud_threshold(model, threshold)
 
     def score(scanned: DataFrame, number: int) -> None:
-        if pace.max_files_per_batch and not scanned.where(scanned.path.rlike(PIECE_NAME)).isEmpty():
+        paths = files_of_batch(scanned.sparkSession, output_dir, number)
+        if pace.max_files_per_batch and not paths.where(paths.path.rlike(PIECE_NAME)).isEmpty():
             raise InputError("Files in pieces can't be read with a limit on files per batch")
-        files = parse_transactions(number_lines(scanned, input_dir))
-        _rejected_files(spark, output_dir).commit(files.rejected, number)
-        _scores(spark, output_dir).commit(score_batches(files.transactions, model, FILES), number)
+        files = parse_transactions(number_lines(scanned, input_dir), file_measures(model, own_columns))
+        files = with_unread_files(files, file_ids(paths, input_dir), "empty")
+        scores = _scores(scanned.sparkSession, output_dir)
+        side_by_side(
+            spark,
+            [
+                lambda: _rejected_files(spark, output_dir).commit(files.rejected, number),
+                lambda: scores.commit(score_batches(files.transactions, model, FILES, threshold=threshold), number),
+            ],
+        )
+        if reports:
+            scored = scores.read([number])
+            write_annotated_files(files, scored, f"{output_dir}/results/batch={number}")
+            figures = dashboard(files.verdicts.select("file_id", "verdict"), scored, "file_id", threshold)
+            _reports(spark, output_dir).commit(figures, number)
 
     arriving = scan_text(spark.readStream.options(**pace.source_options), input_dir)
     return start_writing(arriving, score, output_dir, pace)
@@ -47,3 +79,8 @@ def read_file_scores(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_rejected_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """The files rejected so far, with the reason as ``verdict``."""
     return _rejected_files(spark, output_dir).read()
+
+
+def read_file_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The verdict and the dashboard figures of every file so far. Its results are complete by then."""
+    return _reports(spark, output_dir).read()

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from riskloom import schema
 from riskloom.models.trees import Node
-from riskloom.sources.csv_reader import MEASURE_HEADERS
+from riskloom.sources.csv_columns import MEASURE_HEADERS
 from tests.support import INF, NAN, START, arrow_table
 
 MODEL_NAMES = ("main", "regularized", "fold_0", "fold_1", "fold_2")

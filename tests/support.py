@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from riskloom.operators.joins import BROADCAST_BYTES_SETTING
 from riskloom.operators.ordering import ROWS_PER_TASK_SETTING
 from riskloom.schema import MEASURES
-from riskloom.sources.csv_reader import MEASURE_HEADERS
+from riskloom.sources.csv_columns import MEASURE_HEADERS
 
 NAN, INF = math.nan, math.inf
 START = datetime(2024, 3, 1, 23, 59, 58)

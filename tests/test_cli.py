@@ -5,16 +5,19 @@ import shutil
 import pytest
 
 from riskloom.cli import main
-from riskloom.models.store import save_model, stored_model
-from riskloom.plans.scoring import RESULT_COLUMNS
-from riskloom.sources.csv_reader import MEASURE_HEADERS
+from riskloom.models.store import load_model, save_model, stored_model
+from riskloom.schema import RESULT_COLUMNS
+from riskloom.sources.csv_columns import MEASURE_HEADERS
 from tests.support import csv_text, tuples
 
+OWN_COLUMNS = ["Time", "V10", "V12", "V14", "V17", "Amount", "Card Age"]
 
-def test_training_on_csv_files_and_then_scoring_others(spark, tmp_path):
-    def run(*arguments):
-        return main([str(argument) for argument in arguments])
 
+def run(*arguments):
+    return main([str(argument) for argument in arguments])
+
+
+def test_training_on_csv_files_and_then_scoring_others(spark, tmp_path):
     def written(name):
         return spark.read.parquet(str(tmp_path / name))
 
@@ -50,15 +53,50 @@ def test_training_on_csv_files_and_then_scoring_others(spark, tmp_path):
     assert tuples(written("scored/rejected_files"), "file_id") == [("short.csv",)]
 
 
+def test_own_columns_and_settings_carry_from_training_to_scoring(spark, tmp_path):
+    # Made-up transactions in which only the extra column tells fraud.
+    history = [{"Time": time, "Card Age": time % 8, "Class": int(time % 8 == 0)} for time in range(200)]
+    (tmp_path / "history.csv").write_text(csv_text(history, ["row_id", *OWN_COLUMNS, "Class"]))
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new" / "full.csv").write_text(csv_text([{"Card Age": 0}, {"Card Age": 5}], OWN_COLUMNS[::-1]))
+    (tmp_path / "new" / "usual.csv").write_text(csv_text([{}]))
+    model = ("--model", tmp_path / "model", "--own-columns")
+
+    settings = ("--trees", 5, "--train-share", 0.6, "--sample-size", 3)
+    assert run("train", tmp_path / "history.csv", tmp_path / "run", *model, *settings) == 0
+    assert spark.read.parquet(str(tmp_path / "run" / "summary")).first().train_rows == 120
+    features = load_model(spark, str(tmp_path / "model")).feature_names
+    assert features[:-6] == ("time_s", "v10", "v12", "v14", "v17", "amount", "Card Age")
+
+    for threshold, labels in ((0.5, ["Fraud", "Safe"]), (0.9, ["Safe", "Safe"])):
+        assert run("score", tmp_path / "new", tmp_path / "scored", *model, "--threshold", threshold) == 0
+        scores = spark.read.parquet(str(tmp_path / "scored" / "scores"))
+        assert tuples(scores, "line_no", "fraud_label") == list(enumerate(labels, 1))
+    rejected = spark.read.parquet(str(tmp_path / "scored" / "rejected_files"))
+    assert tuples(rejected, "file_id", "columns_at_fault") == [("usual.csv", ["Card Age"])]
+
+
+@pytest.mark.parametrize(
+    "names, complaint",
+    [([*OWN_COLUMNS, "Memo"], "history.csv: Memo"), (OWN_COLUMNS[1:], ": Time"), ([*OWN_COLUMNS, "Split"], "'Split'")],
+)
+def test_unusable_own_columns_are_named(spark, tmp_path, capsys, names, complaint):
+    (tmp_path / "history.csv").write_text(csv_text([{"Memo": "fuel"}], [*names, "Class"]))
+    assert run("train", tmp_path / "history.csv", tmp_path / "run", "--model", tmp_path / "model", "--own-columns") == 1
+    assert complaint in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "command, reads, writes",
     [
-        ("prepare", "card_transactions", "train"),
+        ("prepare", "card_transactions", "rows/split=train"),
         ("score --format parquet --model {model}", "upload_rows", "scores"),
         ("report --deliveries {data}/outside_scores.parquet", "upload_rows", "report"),
         ("watch-history", "card_transactions", "transactions"),
         ("watch-deliveries --max-files 1", "outside_scores", "decisions"),
         ("watch-uploads --model {model} --uploads {data}/uploads.parquet", "upload_rows", "daily_totals"),
+        ("watch-rows --model {model}", "upload_rows", "scores"),
+        ("promote --model {model} --trees 2 --upload-rows {data}/upload_rows.parquet", "card_transactions", "decision"),
         ("watch-labels", "labelled_scores", "weekly_confusion"),
     ],
 )

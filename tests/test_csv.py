@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.functions import csv_fields
-from riskloom.plans.ingestion import load_csv_folder
+from riskloom.plans.ingestion import load_csv_folder, read_csv_folder
 from riskloom.plans.reporting import report_on_deliveries
 from riskloom.schema import DELIVERY_SCHEMA
-from riskloom.sources.csv_reader import MEASURE_HEADERS, parse_transactions, with_row_ids
+from riskloom.sources import csv_records
+from riskloom.sources.csv_columns import MEASURE_HEADERS
+from riskloom.sources.csv_reader import parse_transactions, with_row_ids
 from riskloom.sources.csv_writer import write_annotated_files
 from riskloom.sources.text_files import read_lines
 from tests.support import INF, START, csv_text, settings, table, tuples
@@ -80,6 +82,9 @@ def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
     (inbox / "d.csv").write_text(csv_text([{}], MEASURE_HEADERS[1:]))
     (inbox / "e.csv").write_text(csv_text([]))
     (inbox / "f + 0%.csv").touch()
+    (inbox / "older").mkdir()
+    for hidden in ("_march.csv", "older/.april 1%.csv", "_SUCCESS"):
+        (inbox / hidden).write_text(csv_text([{}]))
 
     loaded = load_csv_folder(spark, str(inbox), str(tmp_path / "out"))
     assert tuples(loaded, "file_id", "line_no", "time_s", "amount", "is_fraud") == [
@@ -88,16 +93,51 @@ def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
     ]
     assert [time for _, time in tuples(with_row_ids(loaded), "row_id", "time_s")] == [5.0, 6.0]
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_files"))
-    assert tuples(rejected, "file_id", "verdict") == [
-        ("c.csv", "bad_number"),
-        ("d.csv", "absent_column"),
-        ("e.csv", "empty"),
-        ("f + 0%.csv", "empty"),
+    assert tuples(rejected, "file_id", "verdict", "columns_at_fault") == [
+        ("_march.csv", "hidden_name", None),
+        ("c.csv", "bad_number", ["Amount"]),
+        ("d.csv", "absent_column", ["Time"]),
+        ("e.csv", "empty", None),
+        ("f + 0%.csv", "empty", None),
+        ("older/.april 1%.csv", "hidden_name", None),
     ]
     with pytest.raises(InputError, match="Can't read files at .*nowhere"):
         load_csv_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
 
 
+def test_records_may_span_lines_and_blocks_but_a_quote_must_close(spark, tmp_path, monkeypatch, as_if_huge):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 2_000)
+    inbox, names = tmp_path / "in", ["Memo", *MEASURE_HEADERS, "Note"]
+    inbox.mkdir()
+    memos = ['"a\r\nb\rc"', "plain", '"' + 'x,""\n\n' * 200 + '"', '"\n"']
+    good = csv_text([{"Memo": memo, "Time": time, "Note": '"1\n2"'} for time, memo in enumerate(memos)], names)
+    texts = {
+        "good.csv": good,
+        "windows.csv": csv_text([{"Time": 9}], MEASURE_HEADERS).replace("\n", "\r\n"),
+        "open.csv": csv_text([{"Memo": '"never closed'}, {}], names),
+        "endless.csv": csv_text([{"Memo": '"' + "x\n" * 1_000 + '"'}], names),
+        "split number.csv": csv_text([{"V1": '"1\n2"'}]),
+    }
+    for name, text in texts.items():
+        (inbox / name).write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.riskloom.rowsPerTask": "200"}):
+        files = read_csv_folder(spark, str(inbox), str(tmp_path), multiline=True)
+
+    assert tuples(files.transactions, "file_id", "line_no", "time_s") == [
+        *(("good.csv", line_no, float(time)) for time, line_no in enumerate([1, 4, 6, 408])),
+        ("windows.csv", 1, 9.0),
+    ]
+    assert tuples(files.rejected, "file_id", "verdict") == [
+        ("endless.csv", "malformed"),
+        ("open.csv", "malformed"),
+        ("split number.csv", "bad_number"),
+    ]
+    results = files.transactions.selectExpr("file_id", "line_no", "'z' AS z")
+    write_annotated_files(files, results, str(tmp_path / "results"), multiline=True)
+    (part,) = tmp_path.glob("results/file_id=good.csv/*/part-*")
+    assert part.read_bytes().decode().replace(",z\n", "\n", 5) == good
+
+
 def test_a_long_file_is_written_in_headed_parts_with_short_lines_padded(spark, tmp_path):
     text = csv_text([{"Time": time} for time in range(24)], [*MEASURE_HEADERS, "Memo"]) + "24,2"
     rows = [("long", number, line) for number, line in enumerate(text.splitlines())]
