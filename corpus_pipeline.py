@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from riskloom.llm.pii import mask_personal_data
 from riskloom.llm.queries import severity_model, vocabulary
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic
+from riskloom.session import get_session
 from riskloom.sources.scratch import scratch_folder, scratch_scope
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, replace_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +59,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents`` and return the last result.
+
+    Each result is written under its stage's name in ``output``, by default a scratch folder, and read back.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark)
     for name, stage in STAGES:
         with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+            docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder in which to write each stage's result")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables, arguments.output)
