@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import ModelError
-from riskloom.llm.documents import text_bytes
+from riskloom.llm.documents import text_for_python
 
 # How byte-level vocabularies split a text into pieces.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +38,6 @@ MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
 _REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED_PIECE = 40
-_BYTES_AT_ONCE = 1024 * 1024
 _GONE = -1
 
 
@@ -155,13 +154,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary())
-        for batch in _small_batches(batches):
+        for batch in batches:
             encoded = [encoder.encode(text.as_py().decode(errors="replace")) for text in batch["text"]]
             ids = pa.array(encoded, pa.list_(pa.int32()))
             decoded = [_decode(ids, tokens)] if decode_again else []
             yield pa.record_batch([batch["doc_id"], ids, *decoded], schema.names)
 
-    return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(encode, schema)
+    return docs.select("doc_id", text_for_python(docs.sparkSession).alias("text")).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -183,11 +182,3 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _decode(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.StringArray:
     spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
     return pa.array([text.as_py().decode(errors="replace") for text in spelled], pa.string())
-
-
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, as ids take several times the memory of their text."""
-    for batch in batches:
-        part = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE
-        for first, length in zip(*np.unique(part, return_index=True, return_counts=True)[1:]):
-            yield batch.slice(first, length)

@@ -4,12 +4,14 @@ Operators decide on narrow tables and go back to the texts once, at the end. Ids
 repeated, so the way back is a hash of the id together with a hash of the content.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import fits_broadcast
 
 ROW_KEY = ["id_hash", "content_hash"]
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024 * 1024
 
 
 def whole_text() -> Column:
@@ -17,8 +19,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def text_bytes() -> Column:
-    """The whole text as UTF-8, the form in which it crosses to Python even if it is ill-formed."""
+def text_for_python(spark: SparkSession) -> Column:
+    """The whole text as UTF-8 bytes, the form in which it crosses to Python even if it is ill-formed.
+
+    Spark's default batches would hold 64 MB of text, several times over in each task. So unless the
+    session has its own ``BATCH_BYTES_SETTING``, this gives it a small one; a longer text goes alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return whole_text().cast("binary")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from riskloom.errors import InputError
-from riskloom.llm.documents import text_bytes
+from riskloom.llm.documents import text_for_python
 from riskloom.llm.license_templates import TEMPLATES, TERMS, Template
 
 # Every template holds one of these, and blocks are only taken where a text does too.
@@ -85,7 +85,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
     strictest = F.array_max(F.transform(confirmed, lambda notice: F.array_position(F.lit(list(TERMS)), notice.terms)))
-    return docs.select("doc_id", scan(text_bytes()).alias("notices")).select(
+    return docs.select("doc_id", scan(text_for_python(docs.sparkSession)).alias("notices")).select(
         "doc_id",
         F.sort_array(F.array_distinct(confirmed.license)).alias("licenses"),
         F.get(F.lit(list(TERMS)), (strictest - 1).cast("int")).alias("terms"),

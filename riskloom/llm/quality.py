@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from riskloom.functions.search import array_literal
-from riskloom.llm.documents import text_bytes
+from riskloom.llm.documents import text_for_python
 
 COMPRESSION_LEVEL = 3
 CHUNK_BYTES = 1024
@@ -72,7 +72,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
         return pa.array([of_text(text.as_py()) for text in texts], layout)
 
-    return docs.select("doc_id", measure(text_bytes()).alias("measures")).select("doc_id", "measures.*")
+    measures = measure(text_for_python(docs.sparkSession))
+    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
 
 
 def count_text(text: bytes) -> tuple[int, ...]:

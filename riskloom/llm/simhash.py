@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.documents import ROW_KEY, attach, row_key, text_bytes
+from riskloom.llm.documents import ROW_KEY, attach, row_key, text_for_python
 from riskloom.llm.graphs import connected_components
 from riskloom.llm.gray_index import link_close_codes
 from riskloom.operators.joins import join_lookup
@@ -52,7 +52,7 @@ def near_duplicate_groups(
     only such rows has a null ``component_id``. Repeated rows and ids are answered row by row, other
     columns are ignored, and no rows give no rows.
     """
-    prints = materialize(docs.select("doc_id", _fingerprints(shingle_words)))
+    prints = materialize(docs.select("doc_id", _fingerprints(docs, shingle_words)))
     grouped = _with_groups(prints, max_distance)
     return grouped.select("doc_id", F.col("code").alias("fingerprint"), "component_id")
 
@@ -65,7 +65,7 @@ def drop_near_duplicates(
     It is the one with the smallest id, null counting as largest. A hash of the text breaks ties, and
     of rows that are equal in both, any one stays.
     """
-    prints = materialize(docs.select("doc_id", *row_key("text"), _fingerprints(shingle_words)))
+    prints = materialize(docs.select("doc_id", *row_key("text"), _fingerprints(docs, shingle_words)))
     keepers = materialize(
         _with_groups(prints, max_distance)
         .where("doc_id <=> component_id")
@@ -80,12 +80,12 @@ def drop_near_duplicates(
     return kept.select("doc.*")
 
 
-def _fingerprints(shingle_words: int) -> Column:
+def _fingerprints(docs: DataFrame, shingle_words: int) -> Column:
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return simhash(text_bytes()).alias("code")
+    return simhash(text_for_python(docs.sparkSession)).alias("code")
 
 
 def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import logistic
-from riskloom.llm.documents import text_bytes
+from riskloom.llm.documents import text_for_python
 from riskloom.llm.optimize import minimize
 from riskloom.sources.scratch import materialize, scratch_scope
 
@@ -69,7 +69,7 @@ def train_severity_model(
     """
     graded = labels.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = graded.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", text_for_python(docs.sparkSession).alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = materialize(texts.groupBy("text").agg(F.max("grade").cast("int").alias("grade")))
 
     toxic_share = examples.agg(_toxic_share()).first()[0]
@@ -100,7 +100,7 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, threshold: float = 0.5
     above = [F.lit(1.0), *(logistic(F.col("score") - cut) for cut in model.thresholds), F.lit(0.0)]
     chances = [at_least - beyond for at_least, beyond in zip(above, above[1:])]
     median = sum((chance > 0.5).cast("int") for chance in above[1:])
-    return docs.select("doc_id", _score(model).alias("score")).select(
+    return docs.select("doc_id", _score(docs, model).alias("score")).select(
         "doc_id",
         sum(grade * chance for grade, chance in zip(model.grades, chances)).alias("expected_severity"),
         F.lit(list(model.grades))[median].alias("grade"),
@@ -114,7 +114,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, threshold: float = 0.5) ->
     """Keep the rows, with all their columns, that ``grade_toxicity`` doesn't call toxic."""
     if not model.thresholds:
         return docs
-    return docs.where(logistic(_score(model) - model.thresholds[0]) <= threshold)
+    return docs.where(logistic(_score(docs, model) - model.thresholds[0]) <= threshold)
 
 
 def fit_cumulative_link(
@@ -155,7 +155,7 @@ def _word_value(words: Sequence[str]) -> float:
     return (len(words) + LENGTH_PRIOR) ** -0.5
 
 
-def _score(model: SeverityModel) -> Column:
+def _score(docs: DataFrame, model: SeverityModel) -> Column:
     weights = model.weights
 
     @F.arrow_udf("double")
@@ -163,7 +163,7 @@ def _score(model: SeverityModel) -> Column:
         scores = [sum(filter(None, map(weights.get, words))) * _word_value(words) for words in map(_words, texts)]
         return pa.array(scores, pa.float64())
 
-    return severity_score(text_bytes())
+    return severity_score(text_for_python(docs.sparkSession))
 
 
 def _toxic_share() -> Column:
