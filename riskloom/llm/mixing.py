@@ -33,7 +33,6 @@ MAX_SOURCES = 50_000
 TEMPERED_PARTS = 10_000
 TEMPERED_EXPONENT = 0.5
 
-_CHARS_PER_FILE = 64 * 1024 * 1024
 _SHARES = "source string, parts bigint, first_part int"
 
 
@@ -83,13 +82,15 @@ def mix_sources(
 ) -> DataFrame:
     """The rows that ``schedule_sources`` puts in the mix, with all their columns and in its order.
 
-    Each partition is one stretch of the schedule, so every written file is balanced on its own.
+    Each partition is one stretch of the schedule, of about ``spark.sql.files.maxPartitionBytes``, so
+    every written file is balanced on its own.
     """
     scheduled = _schedule(docs, weights, block_chars, seed)
     places = materialize(scheduled.where("in_mix").select(*ROW_KEY, "slot", "offset"))
     slots = (places.agg(F.max("slot")).first()[0] or 0) + 1
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    files = min(slots, max(cores, -(-slots * block_chars // _CHARS_PER_FILE)))
+    read_per_task = docs.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = min(slots, max(cores, -(-slots * block_chars // read_per_task)))
     # Slots are equally large, so even ranges of them need no sampling pass over the texts.
     return (
         attach(docs, row_key("source", "text"), places)
