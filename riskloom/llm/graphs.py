@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import Previous, with_ordered_columns
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import RollingTable, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tasks: int) -> DataFrame:
     """Map each ``node`` of the links (``a``, ``b``) to its ``root``, the smallest node it can reach.
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until only stars are left. Neither adds edges, and neither gathers a node's neighbours.
+    until only stars are left. Neither gathers a node's neighbours, and neither adds edges, so the same
+    number of ``tasks`` suits every step.
     """
     oriented = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(oriented.where("node != root").distinct())
+    stored = RollingTable()
+    edges = stored.replace(oriented.where("node != root").distinct().coalesce(tasks))
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        for step in (_large_star, _small_star):
+            edges = stored.replace(step(edges).coalesce(tasks))
     return edges
 
 
@@ -31,7 +34,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the smaller end of every edge on to its own smallest neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
     moved = join_lookup(edges, least, ["root"], "node", "left")
-    return materialize(moved.select("node", F.coalesce("least", "root").alias("root")))
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     tied = join_lookup(edges, least, ["node"], "root").selectExpr(
         "IF(root = least, node, root) AS node", "least AS root"
     )
-    return materialize(tied.distinct())
+    return tied.distinct()
 
 
 def depth_first_order(nodes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import row_number, with_ordered_columns
+from riskloom.operators.ordering import row_number, task_count, with_ordered_columns
 from riskloom.sources.scratch import materialize
 
 PAGE_CODES = 4096
@@ -46,8 +46,9 @@ def link_close_codes(codes: DataFrame, max_distance: int, page_codes: int = PAGE
     block_bits = 64 // (max_distance + 1)
     leading_block = -1 << (64 - block_bits)
     turns = [block * block_bits for block in range(max_distance + 1)]
-    pages = materialize(_pages(codes, turns, page_codes))
-    page_count = -(-codes.count() // page_codes)
+    code_count = codes.count()
+    pages = materialize(_pages(codes, code_count * len(turns), turns, page_codes))
+    page_count = -(-code_count // page_codes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +62,7 @@ def link_close_codes(codes: DataFrame, max_distance: int, page_codes: int = PAGE
     return _with_both_sides(pairs, pages, "codes").mapInArrow(search, "a bigint, b bigint")
 
 
-def _pages(codes: DataFrame, turns: list[int], page_codes: int) -> DataFrame:
+def _pages(codes: DataFrame, entries: int, turns: list[int], page_codes: int) -> DataFrame:
     """For each rotation, the codes in Gray order as pages, with the bits set in ``all`` and in ``any``."""
     ranked = (
         codes.select("code", F.explode(F.lit(turns)).alias("turn"))
@@ -72,13 +73,14 @@ def _pages(codes: DataFrame, turns: list[int], page_codes: int) -> DataFrame:
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
     return (
-        with_ordered_columns(ranked, ["rank"], {"place": row_number()}, ["turn"])
+        with_ordered_columns(ranked, ["rank"], {"place": row_number()}, ["turn"], entries)
         .groupBy("turn", F.expr(f"(place - 1) DIV {page_codes}").alias("node"))
         .agg(
             F.sort_array(F.collect_list(F.struct("rank", "code"))).code.alias("codes"),
             F.bit_and("code").alias("in_all"),
             F.bit_or("code").alias("in_any"),
         )
+        .coalesce(task_count(codes.sparkSession, entries))
     )
 
 

@@ -16,6 +16,7 @@ from riskloom.llm.documents import ROW_KEY, attach, row_key, text_for_python
 from riskloom.llm.graphs import connected_components
 from riskloom.llm.gray_index import link_close_codes
 from riskloom.operators.joins import join_lookup
+from riskloom.operators.ordering import task_count
 from riskloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -90,8 +91,10 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> Column:
 
 def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add each row's ``component_id``, and as ``root`` the smallest fingerprint of its group."""
-    codes = materialize(prints.groupBy("code").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    stars = connected_components(link_close_codes(codes.select("code"), max_distance))
+    tasks = task_count(prints.sparkSession, prints.count())
+    distinct = prints.groupBy("code").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    codes = materialize(distinct.coalesce(tasks))
+    stars = connected_components(link_close_codes(codes.select("code"), max_distance), tasks)
     linked = stars.selectExpr("explode(array(node, root)) AS code", "root").distinct()
 
     # Most texts are like no other and name themselves, so only the rest need be looked up.
@@ -99,6 +102,7 @@ def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
         codes.join(linked, "code", "left")
         .where("copies > 1 OR root IS NOT NULL")
         .select("code", "doc_id", F.coalesce("root", "code").alias("root"))
+        .coalesce(tasks)
     )
     names = shared.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = materialize(join_lookup(shared.drop("doc_id"), names, ["root"], "code"))

@@ -28,7 +28,7 @@ def test_components_of_a_long_path_a_star_and_repeated_links(spark):
     path = random.Random(1).sample(range(-40, 40), 80)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 600)), (900, 901), (901, 900), (7000, 7000)]
     expected = [(node, -40) for node in range(-39, 40)] + [(node, 400) for node in range(401, 600)] + [(901, 900)]
-    assert tuples(connected_components(table(spark, links, "a bigint, b bigint"))) == expected
+    assert tuples(connected_components(table(spark, links, "a bigint, b bigint"), 2)) == expected
 
 
 def test_depth_first_order_matches_a_recursive_walk(spark, as_if_huge):
