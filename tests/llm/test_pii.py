@@ -61,9 +61,9 @@ def test_rule_spans_match_plain_patterns_on_random_and_odd_texts(spark):
         assert [(span.kind, span.start, span.end) for span in spans if not span.learned] == plain_spans(texts[doc_id])
 
 
-def test_endless_runs_neither_overflow_nor_stall(spark):
-    texts = [run * 150_000 + " me@example.org" for run in ("a", "7", "7 ", "a.", "+", "a-7")]
-    assert found_values(spark, texts) == [[("email", "me@example.org")]] * len(texts)
+def test_odd_texts_have_no_spans_and_endless_runs_neither_overflow_nor_stall(spark):
+    runs = [run * 150_000 + " me@example.org" for run in ("a", "7", "7 ", "a.", "+", "a-7")]
+    assert found_values(spark, ODD_TEXTS + runs) == [[]] * len(ODD_TEXTS) + [[("email", "me@example.org")]] * len(runs)
 
 
 def test_patterns_discover_unseen_forms_step_by_step(spark, as_if_huge):
@@ -107,8 +107,7 @@ def test_masking_keeps_every_row_and_column_and_all_clean_text(spark):
     assert tuples(masked, "doc_id", "text") == tuples(expected)
 
 
-def test_odd_texts_have_no_spans_and_no_rows_give_no_rows(spark):
-    assert found_values(spark, ODD_TEXTS) == [[]] * len(ODD_TEXTS)
+def test_no_rows_give_no_rows(spark):
     assert mask_personal_data(documents(spark, [])).count() == 0
 
 
