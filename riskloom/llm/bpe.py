@@ -42,11 +42,15 @@ _GONE = -1
 
 
 class Vocabulary(NamedTuple):
-    """Each id's bytes, each byte's id, (rank, new id) for each pair that merges, and the special tokens."""
+    """Each id's bytes, each byte's id, the merges, and the special tokens.
+
+    ``ranks[left][right]`` is the rank of a pair that merges, and ``merged_ids[rank]`` what it becomes.
+    """
 
     tokens: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged_ids: list[int]
     special_ids: dict[str, int]
 
 
@@ -74,35 +78,45 @@ def load_vocabulary(path: str) -> Vocabulary:
     ids, special_ids = model["vocab"], {token["content"]: token["id"] for token in added}
     spelled = {i: bytes(map(byte_of.get, token)) for token, i in ids.items() if token not in special_ids}
     spelled |= {i: token.encode() for token, i in special_ids.items()}
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    return Vocabulary(
-        [spelled.get(i, b"") for i in range(max(spelled) + 1)],
-        [ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
-        {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
-        special_ids,
-    )
+    tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+
+    # One more entry than there are tokens, so that _GONE finds an empty one.
+    ranks, merged_ids = [{} for _ in range(len(tokens) + 1)], []
+    for rank, merge in enumerate(model["merges"]):
+        left, right = merge.split(" ") if isinstance(merge, str) else merge
+        ranks[ids[left]][ids[right]] = rank
+        merged_ids.append(ids[left + right])
+    byte_ids = [ids[letter] for letter in sorted(byte_of, key=byte_of.get)]
+    return Vocabulary(tokens, byte_ids, ranks, merged_ids, special_ids)
 
 
 def merge_piece(piece: bytes, vocabulary: Vocabulary) -> list[int]:
     """Apply the merges to one piece: lowest rank first, and of equal ones the leftmost."""
-    merge_of = vocabulary.merges.get
+    _, byte_ids, ranks, merged_ids, _ = vocabulary
     # The last entry merges with nothing and closes the list into a ring, so the ends need no care.
-    symbols = [*map(vocabulary.byte_ids.__getitem__, piece), _GONE]
-    before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
-    queue = [(merge, place) for place, merge in enumerate(map(merge_of, zip(symbols, symbols[1:]))) if merge]
+    symbols = [*map(byte_ids.__getitem__, piece), _GONE]
+    size = len(symbols)
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    # A queue entry is rank * size + place, as numbers compare much faster than pairs.
+    queue = [
+        rank * size + place
+        for place in range(size - 2)
+        if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
+    ]
     heapify(queue)
     while queue:
-        merge, place = heappop(queue)
+        rank, place = divmod(heappop(queue), size)
         right = after[place]
-        if merge_of((symbols[place], symbols[right])) is not merge:
+        if ranks[symbols[place]].get(symbols[right]) != rank:
             continue
-        symbols[place], symbols[right] = merge[1], _GONE
+        merged = merged_ids[rank]
+        symbols[place], symbols[right] = merged, _GONE
         left, right = before[place], after[right]
         after[place], before[right] = right, place
-        if further := merge_of((symbols[left], merge[1])):
-            heappush(queue, (further, left))
-        if further := merge_of((merge[1], symbols[right])):
-            heappush(queue, (further, place))
+        if (rank := ranks[symbols[left]].get(merged)) is not None:
+            heappush(queue, rank * size + left)
+        if (rank := ranks[merged].get(symbols[right])) is not None:
+            heappush(queue, rank * size + place)
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
