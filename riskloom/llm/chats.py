@@ -3,7 +3,10 @@
 Lines are given the depth of their ``>`` marks. Every sentence and every line is normalised and
 hashed, so a quotation still matches after it was cut short, wrapped anew or changed in case. The
 hashes of quoted passages are joined to those of the thread's unquoted text, which tells what each
-message answers. All of it is Spark SQL, and no step holds a whole thread.
+message answers.
+
+All of it is Spark SQL. Each message is read and parsed once, into a stored table of which every later
+step reads only its own columns. No group holds more than a bounded part of a thread.
 """
 
 from operator import add
@@ -22,11 +25,13 @@ from riskloom.sources.scratch import materialize
 QUOTE_MARKS = r"^[ \t>]*> ?"
 ATTRIBUTION = r"(?i)(wrote|writes|said|schrieb|a écrit|escribió) ?:\s*+$"
 CODE_FENCE = "```"
-SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t\r]*+\n"
+SENTENCE_BREAK = r"[.!?]\s|\n[ \t\r]*+\n"
 
 MESSAGE_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
+_MESSAGE_KEY = ["tree", "message"]
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Put messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order and strip their quotations.
@@ -44,35 +49,23 @@ def link_replies(messages: DataFrame) -> DataFrame:
     last, tied turns are ordered by a hash of the message, and a null text is empty. A text without
     quotations is unchanged, and so is fenced code. Other columns are ignored; no rows give no rows.
     """
-    identity = F.xxhash64(F.isnull("turn"), "turn", F.isnull("role"), "role", whole_text())
-    parsed = messages.select(
-        F.xxhash64("conv_id").alias("tree"),
-        identity.alias("message"),
-        "conv_id",
-        "turn",
-        "role",
-        _lines(whole_text()).alias("lines"),
-    )
-    hashed = parsed.select(
-        "tree", "message", F.isnull("turn").alias("undated"), "turn", _passages(F.col("lines"))
-    )
+    parsed = materialize(_parse(messages))
+    keys = materialize(parsed.select(*_MESSAGE_KEY, F.isnull("turn").alias("undated"), "turn").distinct())
     places = {"node": row_number(), "tree_size": group_size()}
     numbered = materialize(
-        with_ordered_columns(materialize(hashed.distinct()), ["undated", "turn", "message"], places, ["tree"])
+        with_ordered_columns(keys, ["undated", "turn", "message"], places, ["tree"]).drop("undated", "turn")
     )
     parent = F.coalesce("source", F.nullif(F.col("node") - 1, F.lit(0)))
     replies = materialize(
-        numbered.join(_quoted_sources(numbered), ["tree", "node"], "left").select(
-            "tree", "tree_size", "node", "message", "quote_level", parent.alias("parent")
+        numbered.join(_quoted_sources(parsed, numbered), _MESSAGE_KEY, "left").select(
+            *numbered.columns, "quote_level", parent.alias("parent")
         )
     )
-    order = depth_first_order(replies.drop("message", "quote_level"))
-
-    texts = parsed.withColumn("text", _own_text(F.col("lines"))).drop("lines")
-    placed = replies.join(order, ["tree", "node"])
+    placed = replies.join(depth_first_order(replies.drop("message", "quote_level")), ["tree", "node"])
     return (
-        texts.dropDuplicates(["tree", "message"])
-        .join(placed, ["tree", "message"])
+        parsed.drop("written", "quoted")
+        .dropDuplicates(_MESSAGE_KEY)
+        .join(placed, _MESSAGE_KEY)
         .selectExpr(
             "conv_id",
             "position",
@@ -111,6 +104,25 @@ def format_chats(linked: DataFrame, template: str = MESSAGE_TEMPLATE, part_messa
     )
 
 
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each message with its key, its own ``text``, and the passages that it has ``written`` and ``quoted``."""
+    identity = F.xxhash64(F.isnull("turn"), "turn", F.isnull("role"), "role", whole_text())
+    return (
+        messages.select("conv_id", "turn", "role", identity.alias("message"), _lines(whole_text()).alias("lines"))
+        .withColumn("tree", F.xxhash64("conv_id"))
+        .withColumn("passages", _passages(F.col("lines"), F.col("tree")))
+        .select(
+            *_MESSAGE_KEY,
+            "conv_id",
+            "turn",
+            "role",
+            _own_text(F.col("lines")).alias("text"),
+            F.filter("passages", lambda passage: passage.level == 0).passage.alias("written"),
+            F.filter("passages", lambda passage: passage.level > 0).alias("quoted"),
+        )
+    )
+
+
 def _lines(text: Column) -> Column:
     """The text's lines as (``level``, ``content``), less those that only announce a quotation."""
 
@@ -124,7 +136,8 @@ def _lines(text: Column) -> Column:
         )
 
     def with_levels(raw: Column) -> Column:
-        fences = running(F.transform(raw, lambda line: line.startswith(CODE_FENCE).cast("int")), add)
+        is_fence = F.transform(raw, lambda line: line.startswith(CODE_FENCE).cast("int"))
+        fences = F.when(text.contains(CODE_FENCE), running(is_fence, add))
         return bind(fences, lambda before: F.transform(raw, lambda line, i: parse(line, before[i] % 2 == 1)))
 
     def without_attributions(lines: Column) -> Column:
@@ -145,8 +158,11 @@ def _own_text(lines: Column) -> Column:
     return F.when(F.array_max(lines.level) > 0, tidy).otherwise(own)
 
 
-def _passages(lines: Column) -> Column:
-    """The hash and length of each sentence and line at each level, going by letters and digits alone."""
+def _passages(lines: Column, tree: Column) -> Column:
+    """The hash and length of each sentence and line at each level, going by letters and digits alone.
+
+    The hash covers the thread too, so a phrase that is common across threads makes no hot key.
+    """
 
     def at_level(level: Column) -> Column:
         def hashed(text: Column) -> Column:
@@ -155,7 +171,7 @@ def _passages(lines: Column) -> Column:
             return F.transform(
                 F.array_remove(F.array_distinct(plain), ""),
                 lambda piece: F.struct(
-                    level.alias("level"), F.xxhash64(piece).alias("passage"), F.length(piece).alias("size")
+                    level.alias("level"), F.xxhash64(tree, piece).alias("passage"), F.length(piece).alias("size")
                 ),
             )
 
@@ -163,22 +179,25 @@ def _passages(lines: Column) -> Column:
         kept = F.transform(lines, lambda line: F.when(line.level == level, line.content).otherwise(""))
         return bind(F.lower(F.array_join(kept, "\n")), hashed)
 
-    return F.flatten(F.transform(F.array_distinct(lines.level), at_level)).alias("passages")
+    return F.flatten(F.transform(F.array_distinct(lines.level), at_level))
 
 
-def _quoted_sources(numbered: DataFrame) -> DataFrame:
+def _quoted_sources(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
     """For each message with a traceable quotation, its ``source`` and ``quote_level``.
 
     A passage belongs to the first message that wrote it, so a stock phrase joins to a single row.
+    Repeats of a row multiply all its sources' sizes alike, which leaves the largest the same.
     """
-    passages = numbered.select("tree", "node", F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("tree", "passage").agg(F.min("node").alias("source"))
-    traced = join_lookup(passages.where("level > 0"), materialize(originals), ["tree", "passage"], "node")
+    nodes = numbered.select(*_MESSAGE_KEY, "node")
+    written = parsed.join(nodes, _MESSAGE_KEY).select("node", F.explode("written").alias("passage"))
+    originals = materialize(written.groupBy("passage").agg(F.min("node").alias("source")))
     return (
-        traced.where("source < node")
-        .groupBy("tree", "node", "level", "source")
+        join_lookup(parsed.select(*_MESSAGE_KEY, F.inline("quoted")), originals, ["passage"], "message")
+        .groupBy(*_MESSAGE_KEY, "level", "source")
         .agg(F.sum("size").alias("size"))
-        .groupBy("tree", "node")
+        .join(nodes, _MESSAGE_KEY)
+        .where("source < node")
+        .groupBy(*_MESSAGE_KEY)
         .agg(F.max(F.struct(-F.col("level"), "size", "source", "level")).alias("best"))
-        .selectExpr("tree", "node", "best.source", "best.level AS quote_level")
+        .selectExpr(*_MESSAGE_KEY, "best.source", "best.level AS quote_level")
     )

@@ -1,12 +1,14 @@
 """Graph algorithms as a logarithmic number of joins. Every step is stored, so none is ever redone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import Previous, with_ordered_columns
 from riskloom.sources.scratch import RollingTable, materialize
 
+SMALL_TREE_NODES = 256
+
 
 def connected_components(links: DataFrame, tasks: int) -> DataFrame:
     """Map each ``node`` of the links (``a``, ``b``) to its ``root``, the smallest node it can reach.
@@ -46,11 +48,42 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return tied.distinct()
 
 
-def depth_first_order(nodes: DataFrame) -> DataFrame:
+def depth_first_order(nodes: DataFrame, small_tree_nodes: int = SMALL_TREE_NODES) -> DataFrame:
     """Give each (``tree``, ``node``) its ``position`` in a depth-first walk and its ``depth``, from 0.
 
-    ``nodes`` is a stored table that also holds each node's ``parent`` and its ``tree_size``. Nodes
-    are numbered above their parent, and siblings are visited in ascending order.
+    ``nodes`` is a stored table that also holds each node's ``parent`` and its ``tree_size``. A tree's
+    nodes are numbered 1, 2, ..., each above its parent, and siblings are visited in ascending order.
+
+    A tree of at most ``small_tree_nodes`` is walked inside one row. Larger ones are never gathered.
+    """
+    small = F.col("tree_size") <= small_tree_nodes
+    in_rows = _walk_by_paths(nodes.where(small))
+    largest = nodes.agg(F.max("tree_size")).first()[0] or 0
+    if largest <= small_tree_nodes:
+        return in_rows
+    return in_rows.union(_walk_by_doubling(nodes.where(~small), largest))
+
+
+def _walk_by_paths(nodes: DataFrame) -> DataFrame:
+    """Sorting the nodes' paths from the root puts them in the order of the walk."""
+
+    def with_path_of(paths: Column, member: Column) -> Column:
+        above = F.coalesce(F.get(paths, (member.parent - 1).cast("int")), F.array())
+        return F.concat(paths, F.array(F.concat(above, F.array(member.node))))
+
+    paths = F.aggregate("members", F.array().cast("array<array<bigint>>"), with_path_of)
+    return (
+        nodes.groupBy("tree")
+        .agg(F.sort_array(F.collect_list(F.struct("node", "parent"))).alias("members"))
+        .select("tree", F.posexplode(F.sort_array(paths)).alias("place", "path"))
+        .selectExpr(
+            "tree", "element_at(path, -1) AS node", "bigint(place) AS position", "bigint(size(path) - 1) AS depth"
+        )
+    )
+
+
+def _walk_by_doubling(nodes: DataFrame, largest_tree: int) -> DataFrame:
+    """Walk trees of any size in a logarithmic number of joins.
 
     The walk enters and leaves every node once, and each such stop knows the stop before it (an Euler
     tour; Tarjan and Vishkin, 1985). Stops then double how far they look back, summing what they pass.
@@ -70,9 +103,8 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
     )
     stops = materialize(entries.union(exits).selectExpr("*", "1 - stop % 2 AS entered", "stop % 2 AS exited"))
 
-    longest_walk = 2 * (nodes.agg(F.max("tree_size")).first()[0] or 0)
     walked, reach = stops.limit(0), 1
-    while reach < longest_walk:
+    while reach < 2 * largest_tree:
         stops = materialize(_look_twice_as_far(stops.where(2 * F.col("tree_size") > reach)))
         reach *= 2
         walked = walked.union(stops.where(2 * F.col("tree_size") <= reach))

@@ -3,6 +3,7 @@ from itertools import accumulate
 from operator import add
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import running
@@ -31,7 +32,8 @@ def test_components_of_a_long_path_a_star_and_repeated_links(spark):
     assert tuples(connected_components(table(spark, links, "a bigint, b bigint"), 2)) == expected
 
 
-def test_depth_first_order_matches_a_recursive_walk(spark, as_if_huge):
+@pytest.mark.parametrize("small_tree_nodes", [0, 64, 100], ids=["by joins", "both ways", "inside rows"])
+def test_depth_first_order_matches_a_recursive_walk(spark, as_if_huge, small_tree_nodes):
     draw = random.Random(2)
     shapes = {
         0: [None],
@@ -47,7 +49,7 @@ def test_depth_first_order_matches_a_recursive_walk(spark, as_if_huge):
 
     rows = [(tree, len(own), node, parent) for tree, own in shapes.items() for node, parent in enumerate(own, 1)]
     nodes = table(spark, rows, "tree bigint, tree_size bigint, node bigint, parent bigint")
-    assert tuples(depth_first_order(nodes)) == sorted(
+    assert tuples(depth_first_order(nodes, small_tree_nodes)) == sorted(
         (tree, node, position, depth)
         for tree, parents in shapes.items()
         for position, (node, depth) in enumerate(walk(parents, 1, 0))

@@ -97,5 +97,11 @@ def test_a_passage_that_everyone_repeats_and_quotes_is_traced_to_its_first_write
     assert found == [(0, None), *((turn, turn - 1 if turn < 30 else 0) for turn in range(1, 120))]
 
 
+def test_a_message_that_is_most_of_the_table_counts_once(spark, as_if_huge):
+    rows = [(4, turn, "user", text) for turn, text in enumerate(THREADS[4])]
+    found = thread(link_replies(table(spark, rows + rows[:1] * 50 + rows[3:] * 200, MESSAGES)), 4, "turn", "reply_to")
+    assert found == [(0, None), (1, 0), (2, 1), (3, 1)]
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(link_replies(table(spark, [], MESSAGES))).count() == 0
