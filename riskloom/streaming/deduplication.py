@@ -1,9 +1,10 @@
 """A clean history table that takes in arriving rows and drops repeats, however late they come."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +13,7 @@ from riskloom.schema import CONTENT, TRANSACTION_SCHEMA
 from riskloom.sources.commits import CommittedTable
 from riskloom.streaming.arrivals import CATCH_UP, Pace, start_writing, watch_parquet
 
+_DIGEST = ("digest_high", "digest_low")
 # The state has an entry for every distinct row ever seen, so it must live on disk, not the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,21 +44,43 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append the first copy of each arriving row to the clean table.
 
+    The state holds a 128-bit digest of each distinct row rather than the row. It names the ids that are
+    new in a batch, and the rows themselves travel beside it to be picked out by those ids.
+
     ``dropDuplicates`` would keep an arbitrary one of the copies within a batch, and send all of
     them to one task. An aggregate keeps the lowest id and collapses copies before the shuffle. It
     also notes the times of the batches that it saw a row in: a row is new if that is a single time.
     """
-    first_copies = (
-        with_comparable_content(watch_parquet(spark, input_dir, TRANSACTION_SCHEMA, pace))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*CONTENT)
+    rows = with_comparable_content(watch_parquet(spark, input_dir, TRANSACTION_SCHEMA, pace)).withColumns(_digest())
+    new_ids = (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_DIGEST)
         .agg(F.min("row_id").alias("row_id"), F.expr("min(batch_time) = max(batch_time) AS new"))
         .where("new")
-        .select("row_id", *CONTENT)
     )
-    append = _clean_table(spark, output_dir).commit
+    table = _clean_table(spark, output_dir)
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.commit(_rows_named_new(batch), number)
+
     with _default_settings(spark, _STATE_ON_DISK):
-        return start_writing(first_copies, append, output_dir, pace, "update")
+        return start_writing(rows.unionByName(new_ids, allowMissingColumns=True), append, output_dir, pace, "update")
+
+
+def _digest() -> dict[str, Column]:
+    """Two differently seeded hashes of the content. They would skip a null, so it goes in as NaN."""
+    cells = [F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in CONTENT]
+    return {half: F.xxhash64(F.lit(half), *cells) for half in _DIGEST}
+
+
+def _rows_named_new(rows_and_ids: DataFrame) -> DataFrame:
+    """Pair each new id with its row by grouping, as a join would run the stateful step twice."""
+    return (
+        rows_and_ids.groupBy("row_id", *_DIGEST)
+        .agg(*(F.max(name).alias(name) for name in ("new", *CONTENT)))
+        .where("new")
+        .select("row_id", *CONTENT)
+    )
 
 
 def read_clean_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
