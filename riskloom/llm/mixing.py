@@ -32,14 +32,34 @@ MAX_PERIOD = 100_000
 MAX_SOURCES = 50_000
 TEMPERED_PARTS = 10_000
 TEMPERED_EXPONENT = 0.5
+MIN_MIXED_SHARE = 1 / 3
 
 _SHARES = "source string, parts bigint, first_part int"
 
 
+def pacing_size(sizes: Mapping[str | None, int], exponent: float = TEMPERED_EXPONENT) -> int:
+    """The size of the smallest source that lasts until a tempered mix holds ``MIN_MIXED_SHARE`` of all text.
+
+    Ending with the very smallest source would let one stray row cut a corpus of any size short.
+    """
+    wanted = MIN_MIXED_SHARE * sum(sizes.values())
+    in_smaller, powers_of_rest = 0, sum(size**exponent for size in sizes.values())
+    for size in sorted(sizes.values()):
+        if in_smaller + powers_of_rest * size ** (1 - exponent) >= wanted:
+            return size
+        in_smaller, powers_of_rest = in_smaller + size, powers_of_rest - size**exponent
+    return 0
+
+
 def tempered_weights(sizes: Mapping[str | None, int], exponent: float = TEMPERED_EXPONENT) -> Weights:
-    """Whole-number weights that follow a power of each size: 1 keeps the shares, and 0 evens them out."""
-    total = sum(size**exponent for size in sizes.values())
-    return {source: max(1, round(TEMPERED_PARTS * size**exponent / total)) for source, size in sizes.items()}
+    """Whole-number weights that follow a power of each size: 1 keeps the shares, and 0 evens them out.
+
+    A source below the ``pacing_size`` couldn't fill such a share, so it gets only what it can fill.
+    """
+    pace = pacing_size(sizes, exponent)
+    taken = {source: min(size, size**exponent * pace ** (1 - exponent)) for source, size in sizes.items()}
+    total = sum(taken.values())
+    return {source: max(1, round(TEMPERED_PARTS * chars / total)) for source, chars in taken.items()}
 
 
 def one_period(parts: Sequence[int]) -> list[list[int]]:
@@ -67,6 +87,8 @@ def schedule_sources(
     sources. A document belongs to the ``block`` that its first character falls in, at ``offset`` in its
     source; ``release``, ``deadline`` and ``slot`` are that block's. The mix ends at the first slot whose
     source has run out, since the shares can't hold beyond it, and ``in_mix`` tells who came before.
+    Under the default weights, a source below the ``pacing_size`` doesn't end it: should it run out
+    early, its later slots stay empty and the others go on in their ratios.
 
     A source without a positive weight has a ``target_share`` of 0 and no slots, and a weight without
     documents is ignored. The null source is a source like any other. Null and empty texts count as one
@@ -110,8 +132,9 @@ def _schedule(docs: DataFrame, weights: Weights | None, block_chars: int, seed:
     sizes = _source_sizes(sized, weights)
     parts = _whole_parts(tempered_weights(sizes) if weights is None else {name: weights[name] for name in sizes})
     period, pattern = sum(parts.values()), one_period(list(parts.values()))
-    block_counts = [-(-sizes[source] // block_chars) for source in parts]
-    end = min((n // len(own) * period + own[n % len(own)] for n, own in zip(block_counts, pattern)), default=0)
+    pace = pacing_size(sizes) if weights is None else 0
+    pacing = [(-(-sizes[source] // block_chars), own) for source, own in zip(parts, pattern) if sizes[source] >= pace]
+    end = min((blocks // len(own) * period + own[blocks % len(own)] for blocks, own in pacing), default=0)
 
     firsts = accumulate(parts.values(), initial=0)
     shares = [dict(source=name, parts=count, first_part=first) for (name, count), first in zip(parts.items(), firsts)]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.errors import InputError
-from riskloom.llm.mixing import mix_sources, one_period, schedule_sources, tempered_weights
+from riskloom.llm.mixing import mix_sources, one_period, pacing_size, schedule_sources, tempered_weights
 from riskloom.llm.queries import source_schedule
 from riskloom.sources.tables import read_table
 from tests.llm.samples import with_clashing_columns
@@ -80,8 +80,29 @@ def test_tempering_lifts_small_sources():
     assert tempered_weights({"large": 900, "small": 100}) == {"large": 7500, "small": 2500}
 
 
+def test_a_source_too_small_for_its_share_is_weighted_by_its_size():
+    sizes = {"large": 4 * 10**13, "medium": 10**13, "small": 3 * 10**10, None: 1}
+    assert pacing_size(sizes) == sizes["medium"]
+    assert tempered_weights(sizes) == {"large": 6660, "medium": 3330, "small": 10, None: 1}
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 10**14), min_size=1, max_size=30))
+def test_a_tempered_mix_holds_about_a_third_of_any_corpus_or_more(listed):
+    sizes = {str(number): size for number, size in enumerate(listed)}
+    weights, pace = tempered_weights(sizes), pacing_size(sizes)
+    per_part = min(size / weights[source] for source, size in sizes.items() if size >= pace)
+    assert sum(min(size, per_part * weights[source]) for source, size in sizes.items()) >= 0.33 * sum(listed)
+
+
 def test_the_query_gives_every_document_a_slot_in_its_window(spark, data_dir):
     rows = source_schedule(spark, data_dir).collect()
     assert len(rows) == read_table(spark, data_dir, "documents").count()
     assert all(row.release <= row.slot < row.deadline for row in rows)
     assert len({row.slot for row in rows}) == len({(row.source, row.block) for row in rows})
+
+
+def test_a_stray_source_does_not_cut_a_tempered_mix_short(spark):
+    rows = [(i, f"source {i % 3}", "x" * 1000) for i in range(300)] + [(300, None, "x"), (301, "typo", None)]
+    mixed = mix_sources(table(spark, rows, DOCS), block_chars=1)
+    assert tuples(mixed) == tuples(table(spark, rows, DOCS))
