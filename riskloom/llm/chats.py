@@ -25,12 +25,16 @@ from riskloom.sources.scratch import materialize
 QUOTE_MARKS = r"^[ \t>]*> ?"
 ATTRIBUTION = r"(?i)(wrote|writes|said|schrieb|a écrit|escribió) ?:\s*+$"
 CODE_FENCE = "```"
-SENTENCE_BREAK = r"[.!?]\s|\n[ \t\r]*+\n"
+# A stop before white space, or a blank line; and several blank lines. Both first test a single character,
+# which halves the time of the search.
+SENTENCE_BREAK = r"[.!?\n](?:(?<!\n)\s|[ \t\r]*+\n)"
+BLANK_LINES = r"(?=[\r\n])(?:\r?\n){3,}+"
 
 MESSAGE_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
 _MESSAGE_KEY = ["tree", "message"]
+_SENTENCE_END = "\x1e"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -124,7 +128,10 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    """The text's lines as (``level``, ``content``), less those that only announce a quotation."""
+    """The text's lines as (``level``, ``content``), less those that only announce a quotation.
+
+    A text without any quote mark has nothing to take apart, and stays in one piece.
+    """
 
     def parse(line: Column, in_code: Column) -> Column:
         return bind(
@@ -148,13 +155,15 @@ def _lines(text: Column) -> Column:
 
         return F.filter(lines, lambda line, i: ~announces_quote(line, i))
 
-    return bind(bind(F.split(text, "\n"), with_levels), without_attributions)
+    whole = F.array(F.struct(F.lit(0).alias("level"), text.alias("content")))
+    apart = bind(bind(F.split(text, "\n"), with_levels), without_attributions)
+    return F.when(text.contains(">"), apart).otherwise(whole)
 
 
 def _own_text(lines: Column) -> Column:
     """The unquoted lines, less the blank ones that a removed quotation leaves behind."""
     own = F.array_join(F.filter(lines, lambda line: line.level == 0).content, "\n")
-    tidy = F.btrim(F.regexp_replace(own, r"(?:\r?\n){3,}+", "\n\n"), F.lit("\r\n"))
+    tidy = F.btrim(F.regexp_replace(own, BLANK_LINES, "\n\n"), F.lit("\r\n"))
     return F.when(F.array_max(lines.level) > 0, tidy).otherwise(own)
 
 
@@ -165,11 +174,11 @@ def _passages(lines: Column, tree: Column) -> Column:
     """
 
     def at_level(level: Column) -> Column:
-        def hashed(text: Column) -> Column:
-            pieces = F.concat(F.split(text, SENTENCE_BREAK), F.split(text, "\n"))
-            plain = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]++", ""))
+        def hashed(plain: Column) -> Column:
+            sentences = F.split(F.replace(plain, F.lit("\n")), _SENTENCE_END)
+            whole_lines = F.split(F.replace(plain, F.lit(_SENTENCE_END)), "\n")
             return F.transform(
-                F.array_remove(F.array_distinct(plain), ""),
+                F.array_remove(F.array_union(sentences, whole_lines), ""),
                 lambda piece: F.struct(
                     level.alias("level"), F.xxhash64(tree, piece).alias("passage"), F.length(piece).alias("size")
                 ),
@@ -177,11 +186,18 @@ def _passages(lines: Column, tree: Column) -> Column:
 
         # Lines of other levels turn blank, which ends a sentence as a new paragraph does.
         kept = F.transform(lines, lambda line: F.when(line.level == level, line.content).otherwise(""))
-        return bind(F.lower(F.array_join(kept, "\n")), hashed)
+        return bind(_normalised(F.array_join(kept, "\n")), hashed)
 
     return F.flatten(F.transform(F.array_distinct(lines.level), at_level))
 
 
+def _normalised(text: Column) -> Column:
+    """Only the text's letters, in lower case, its digits, its line breaks and a mark after each sentence."""
+    marked = F.regexp_replace(text, SENTENCE_BREAK, f"$0{_SENTENCE_END}")
+    # Spaces are most of what goes, and removing them needs no pattern.
+    return F.lower(F.regexp_replace(F.replace(marked, F.lit(" ")), rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_END}]++", ""))
+
+
 def _quoted_sources(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
     """For each message with a traceable quotation, its ``source`` and ``quote_level``.
 
