@@ -13,6 +13,7 @@ def spark():
         "local[*]",
         {
             "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
