@@ -1,11 +1,12 @@
 """Reject text that compresses too well or too badly to be prose.
 
 The ratio of Zstandard's output to its input is low for repetitive text and high for noise. It also
-falls with length, so each length class has its own band of acceptable ratios. The same test on chunks
+falls with length, so the band of acceptable ratios is a curve against length. The same test on chunks
 of a fixed size catches a text whose bad parts hide in a normal overall ratio. Wide default bands
 suit prose in any script; ``fit_bands`` narrows them to a corpus's own trusted documents.
 
-Texts are read once, without a shuffle. Fitting and judging need only the measurements.
+Texts are read once, without a shuffle. Fitting and judging need only the measurements, and a fit
+collects only histograms of them, whose size is bounded however many documents there are.
 """
 
 from collections import Counter
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -23,8 +25,12 @@ from riskloom.llm.documents import text_for_python
 
 COMPRESSION_LEVEL = 3
 CHUNK_BYTES = 1024
-CLASSES_PER_DOUBLING = 2
-LENGTH_CLASSES = 31 * CLASSES_PER_DOUBLING + 1
+
+# Limits are stated at the knots, and interpolated between them. Lengths are in doublings: log2 of bytes.
+KNOTS_PER_DOUBLING = 4
+KNOTS = np.arange(32 * KNOTS_PER_DOUBLING + 1) / KNOTS_PER_DOUBLING
+# Over this distance in length, a document's say in a limit falls by the factor e.
+POOLING_DOUBLINGS = 0.5
 
 # The plain rules: which characters are symbols, the fewest words, and how much may be repeated.
 SYMBOLS = b"#*$%&|<>"
@@ -38,7 +44,7 @@ _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 
 class Bands(NamedTuple):
-    """The lowest and the highest acceptable ratio in each length class."""
+    """The lowest and the highest acceptable ratio at each of the ``KNOTS``."""
 
     low: tuple[float, ...]
     high: tuple[float, ...]
@@ -46,8 +52,7 @@ class Bands(NamedTuple):
 
 def default_bands() -> Bands:
     """Wide bands around the usual ratio of prose, which is near 0.36 + 5.5 / sqrt(bytes)."""
-    middles = 2 ** ((np.arange(LENGTH_CLASSES) + 0.5) / CLASSES_PER_DOUBLING)
-    usual = 0.36 + 5.5 / np.sqrt(middles)
+    usual = _usual_ratio(KNOTS)
     return Bands(tuple((0.55 * usual).tolist()), tuple((usual + 0.22).tolist()))
 
 
@@ -57,7 +62,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     Words end at ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words inside windows that occur more than once. A null text is measured
     as an empty one. Null and repeated ids and rows are answered like any others, other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. Copies of a text share their ``text_hash``.
     """
     numbers = (*COUNTS, *_SIZES)
     layout = pa.struct([*((name, pa.int64()) for name in numbers), ("chunk_sizes", pa.list_(pa.int32()))])
@@ -73,7 +78,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         return pa.array([of_text(text.as_py()) for text in texts], layout)
 
     measures = measure(text_for_python(docs.sparkSession))
-    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
+    measured = docs.select("doc_id", measures.alias("measures"), F.xxhash64("text").alias("text_hash"))
+    return measured.select("doc_id", "measures.*", "text_hash")
 
 
 def count_text(text: bytes) -> tuple[int, ...]:
@@ -89,27 +95,19 @@ def count_text(text: bytes) -> tuple[int, ...]:
     )
 
 
-def fit_bands(trusted: DataFrame, tail: float = 0.002, margin: float = 0.03, min_documents: int = 200) -> Bands:
-    """Fit bands to all measurements of ``trusted`` documents that pass the plain rules.
+def fit_bands(trusted: DataFrame, tail: float = 0.002, margin: float = 0.03) -> Bands:
+    """Fit one smooth band to all measurements of ``trusted`` documents that pass the plain rules.
 
-    A class's band leaves out the share ``tail`` of its documents on either side, and is then widened by
-    ``margin`` below and thrice that above, where prose varies more. A class keeps its default band
-    unless ``min_documents`` of its documents differ in their sizes; copies alone can't narrow it.
+    Its middle and its width at any length come from all the documents, those of similar length counting
+    most. It leaves out the share ``tail`` of them on either side, and is then widened by ``margin`` below
+    and thrice that above, where prose varies more, and as much again per doubling from the nearest trusted
+    length. With n different texts the default bands keep a say of 1/n, so copies alone can't narrow them.
     """
-    # Rounding leaves few distinct ratios, so their exact percentiles take little memory.
-    ends = F.percentile(F.round(_ratio(), 3), [tail, 1 - tail], F.col("count"))
-    classes = (
-        trusted.where(~_fails_plain_rules())
-        .groupBy(*_SIZES)
-        .count()
-        .groupBy(_length_class(F.col("n_bytes")).alias("length_class"))
-        .agg(ends.alias("ends"), F.count("*").alias("different"))
-        .where(F.col("different") >= min_documents)
-    )
-    low, high = map(list, default_bands())
-    for length_class, (lowest, highest), _ in classes.collect():
-        low[length_class], high[length_class] = lowest * (1 - margin), highest * (1 + 3 * margin)
-    return Bands(tuple(low), tuple(high))
+    texts = trusted.where(~_fails_plain_rules()).select("text_hash", *_SIZES).distinct()
+    cells = _histogram(texts, F.round(F.log2("n_bytes") * 16) / 16, F.round(_ratio(), 3))
+    if not cells.size:
+        return default_bands()
+    return Bands(*_fit_ratio_band(*cells, tail, margin))
 
 
 def judge_quality(measured: DataFrame, bands: Bands | None = None, max_odd_chunks: float = 0.4) -> DataFrame:
@@ -119,14 +117,14 @@ def judge_quality(measured: DataFrame, bands: Bands | None = None, max_odd_chunk
     if its ``ratio`` lies outside its band, or if more than ``max_odd_chunks`` of its chunks lie outside
     theirs. A ratio exactly on a limit is inside.
     """
-    low, high = (array_literal(limits, DoubleType()) for limits in bands or default_bands())
-    own_class, chunk_class = _length_class(F.col("n_bytes")), _length_class(F.lit(CHUNK_BYTES))
-    odd = F.filter("chunk_sizes", lambda size: ~(size / CHUNK_BYTES).between(low[chunk_class], high[chunk_class]))
+    low, high = bands or default_bands()
+    chunk_low, chunk_high = (float(np.interp(np.log2(CHUNK_BYTES), KNOTS, limits)) for limits in (low, high))
+    odd = F.filter("chunk_sizes", lambda size: ~(size / CHUNK_BYTES).between(chunk_low, chunk_high))
     reason = (
         F.when(F.col("n_words") < MIN_WORDS, "too_short")
         .when(F.col("base_failed"), "repeated_words")
-        .when(F.col("ratio") < low[own_class], "repetitive")
-        .when(F.col("ratio") > high[own_class], "incompressible")
+        .when(F.col("ratio") < _limit_at(low, F.col("n_bytes")), "repetitive")
+        .when(F.col("ratio") > _limit_at(high, F.col("n_bytes")), "incompressible")
         .when(F.col("n_odd_chunks") > max_odd_chunks * F.col("n_chunks"), "odd_chunks")
     )
     evidence = {"ratio": _ratio(), "n_chunks": F.size("chunk_sizes"), "n_odd_chunks": F.size(odd)}
@@ -141,8 +139,57 @@ def _ratio() -> Column:
     return F.try_divide("compressed_bytes", "n_bytes")
 
 
-def _length_class(size: Column) -> Column:
-    return F.floor(F.log2(size + 0.5) * CLASSES_PER_DOUBLING).cast("int")
+def _usual_ratio(lengths: np.ndarray) -> np.ndarray:
+    return 0.36 + 5.5 / np.sqrt(2**lengths)
+
+
+def _limit_at(limits: tuple[float, ...], size: Column) -> Column:
+    """The limit for ``size`` bytes, on the line between those at the two knots around it."""
+    at_knots, place = array_literal(limits, DoubleType()), F.log2(F.greatest(size, F.lit(1))) * KNOTS_PER_DOUBLING
+    knot = F.floor(place).cast("int")
+    return at_knots[knot] + (place - knot) * (at_knots[knot + 1] - at_knots[knot])
+
+
+def _histogram(rows: DataFrame, *keys: Column) -> np.ndarray:
+    """One array for each key and one of counts, in an order that doesn't depend on how the rows are stored."""
+    return np.array(sorted(rows.groupBy(*keys).count().collect()), float).T
+
+
+def _fit_ratio_band(
+    lengths: np.ndarray, ratios: np.ndarray, counts: np.ndarray, tail: float, margin: float
+) -> list[tuple[float, ...]]:
+    """The low and the high limits. They are fitted relative to the usual ratio, which carries them to any length."""
+
+    def pooled(values: np.ndarray) -> np.ndarray:
+        return np.array([np.average(values, weights=_weights_at(knot, lengths, counts)) for knot in KNOTS])
+
+    relative = ratios / _usual_ratio(lengths)
+    middle = pooled(relative)
+    deviations = relative - np.interp(lengths, KNOTS, middle)
+    spread = np.maximum(pooled(np.abs(deviations)), np.finfo(float).eps)
+    scores = deviations / np.interp(lengths, KNOTS, spread)
+    margins = 1 + np.abs(KNOTS[:, None] - np.unique(lengths)).min(axis=1)
+
+    band = []
+    for share, widening, default in zip((tail, 1 - tail), (1 - margin, 1 + 3 * margin), default_bands()):
+        fitted = _usual_ratio(KNOTS) * (middle + spread * _quantile(scores, counts, share)) * widening**margins
+        band.append(tuple(_blend(fitted, default, counts.sum()).tolist()))
+    return band
+
+
+def _weights_at(knot: float, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return counts * np.exp(-np.abs(lengths - knot) / POOLING_DOUBLINGS)
+
+
+def _quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
+    order = np.argsort(values)
+    below = np.cumsum(weights[order])
+    return float(values[order[below.searchsorted(share * below[-1])]])
+
+
+def _blend(fitted: ArrayLike, default: ArrayLike, n_texts: float) -> np.ndarray:
+    """A few texts show little of how prose varies, and a single one nothing."""
+    return np.add(default, np.subtract(fitted, default) * (1 - 1 / n_texts))
 
 
 def _fails_plain_rules() -> Column:

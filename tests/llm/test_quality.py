@@ -78,6 +78,19 @@ def test_fitted_bands_catch_milder_junk_and_keep_unseen_prose(spark):
     assert kept[0] >= 99 and kept[1] <= 5 and kept[2] == 100
 
 
+def test_a_few_trusted_texts_set_the_band_even_for_much_longer_ones(spark):
+    trusted = [prose(seed, 100 + 10 * seed) for seed in range(80)]
+    bands = fit_bands(measure_documents(documents(spark, trusted)))
+    assert fit_bands(measure_documents(documents(spark, trusted + trusted[:1] * 500))) == bands
+
+    good = [prose(words, words) for words in (300, 3000, 15_000)]
+    tables = [" ".join(f"{word}***" for word in text.split()) for text in good]
+    measured = measure_documents(documents(spark, good + tables))
+    assert judge_quality(measured).where("kept").count() == 6
+    reasons = [None] * 3 + ["repetitive"] * 3
+    assert tuples(judge_quality(measured, bands), "doc_id", "reason") == list(enumerate(reasons))
+
+
 def test_copies_and_empty_tables_leave_the_default_bands(spark):
     for texts in ([], [prose(1)] * 500):
         measured = measure_documents(documents(spark, texts))
@@ -90,3 +103,10 @@ def test_the_query_keeps_good_documents_and_drops_most_bad_ones(spark, large_dat
     labelled = judged.join(read_table(spark, large_data_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.995 and kept[0] <= 0.5
+
+
+def test_the_query_drops_most_bad_documents_of_a_small_corpus_too(spark, data_dir):
+    judged = quality_verdicts(spark, data_dir).where("NOT base_failed")
+    labelled = judged.join(read_table(spark, data_dir, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.995 and kept[0] <= 0.5
