@@ -1,7 +1,7 @@
 """Reject text that compresses too well or too badly to be prose.
 
 The ratio of Zstandard's output to its input is low for repetitive text and high for noise. It also
-falls with length, so the band of acceptable ratios is a curve against length. The same test on chunks
+falls with length, so the band of acceptable ratios is a curve against length. A band for chunks
 of a fixed size catches a text whose bad parts hide in a normal overall ratio. Wide default bands
 suit prose in any script; ``fit_bands`` narrows them to a corpus's own trusted documents.
 
@@ -44,16 +44,22 @@ _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 
 class Bands(NamedTuple):
-    """The lowest and the highest acceptable ratio at each of the ``KNOTS``."""
+    """The acceptable ratios and share of odd chunks at each of the ``KNOTS``, and a chunk's acceptable ratios."""
 
     low: tuple[float, ...]
     high: tuple[float, ...]
+    odd_share: tuple[float, ...]
+    chunk_band: tuple[float, float]
 
 
 def default_bands() -> Bands:
-    """Wide bands around the usual ratio of prose, which is near 0.36 + 5.5 / sqrt(bytes)."""
+    """Wide bands around the usual ratio of prose, which is near 0.36 + 5.5 / sqrt(bytes).
+
+    They know nothing of how mixed a corpus's good texts are, and let 40% of the chunks be odd.
+    """
     usual = _usual_ratio(KNOTS)
-    return Bands(tuple((0.55 * usual).tolist()), tuple((usual + 0.22).tolist()))
+    low, high = tuple((0.55 * usual).tolist()), tuple((usual + 0.22).tolist())
+    return Bands(low, high, (0.4,) * len(KNOTS), _at_chunk_length(low, high))
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -102,32 +108,39 @@ def fit_bands(trusted: DataFrame, tail: float = 0.002, margin: float = 0.03) ->
     most. It leaves out the share ``tail`` of them on either side, and is then widened by ``margin`` below
     and thrice that above, where prose varies more, and as much again per doubling from the nearest trusted
     length. With n different texts the default bands keep a say of 1/n, so copies alone can't narrow them.
+
+    The band for chunks is fitted likewise to those documents' own chunks, and the share of chunks that may
+    lie outside it to how many of theirs do.
     """
-    texts = trusted.where(~_fails_plain_rules()).select("text_hash", *_SIZES).distinct()
-    cells = _histogram(texts, F.round(F.log2("n_bytes") * 16) / 16, F.round(_ratio(), 3))
+    texts = trusted.where(~_fails_plain_rules()).select("text_hash", *_SIZES, "chunk_sizes").distinct()
+    cells = _histogram(texts, _rounded_length(F.col("n_bytes")), F.round(_ratio(), 3))
     if not cells.size:
         return default_bands()
-    return Bands(*_fit_ratio_band(*cells, tail, margin))
+    lengths, ratios, counts = cells
+    low, high = _fit_ratio_band(lengths, ratios, counts, tail, margin)
 
+    chunked = texts.where(F.size("chunk_sizes") > 0)
+    chunk_band = _fit_chunk_band(chunked, _at_chunk_length(low, high), tail, margin)
+    return Bands(low, high, _fit_odd_share(chunked, chunk_band, tail), chunk_band)
 
-def judge_quality(measured: DataFrame, bands: Bands | None = None, max_odd_chunks: float = 0.4) -> DataFrame:
+
+def judge_quality(measured: DataFrame, bands: Bands | None = None) -> DataFrame:
     """Decide on each row of ``measure_documents``: it is ``kept`` unless there is a ``reason`` against it.
 
     ``base_failed`` says that it broke a plain rule, as every null or empty text does. Otherwise it goes
-    if its ``ratio`` lies outside its band, or if more than ``max_odd_chunks`` of its chunks lie outside
-    theirs. A ratio exactly on a limit is inside.
+    if its ``ratio`` lies outside its band, or if more of its chunks lie outside theirs than the bands
+    allow at its length. A ratio exactly on a limit is inside.
     """
-    low, high = bands or default_bands()
-    chunk_low, chunk_high = (float(np.interp(np.log2(CHUNK_BYTES), KNOTS, limits)) for limits in (low, high))
-    odd = F.filter("chunk_sizes", lambda size: ~(size / CHUNK_BYTES).between(chunk_low, chunk_high))
+    low, high, odd_share, chunk_band = bands or default_bands()
+    most_odd = F.col("n_chunks") * _limit_at(odd_share, _chunked_bytes())
     reason = (
         F.when(F.col("n_words") < MIN_WORDS, "too_short")
         .when(F.col("base_failed"), "repeated_words")
         .when(F.col("ratio") < _limit_at(low, F.col("n_bytes")), "repetitive")
         .when(F.col("ratio") > _limit_at(high, F.col("n_bytes")), "incompressible")
-        .when(F.col("n_odd_chunks") > max_odd_chunks * F.col("n_chunks"), "odd_chunks")
+        .when(F.col("n_odd_chunks") > most_odd, "odd_chunks")
     )
-    evidence = {"ratio": _ratio(), "n_chunks": F.size("chunk_sizes"), "n_odd_chunks": F.size(odd)}
+    evidence = {"ratio": _ratio(), "n_chunks": F.size("chunk_sizes"), "n_odd_chunks": _odd_chunks(chunk_band)}
     return (
         measured.withColumns({"base_failed": _fails_plain_rules(), **evidence})
         .withColumn("reason", reason)
@@ -139,6 +152,22 @@ def _ratio() -> Column:
     return F.try_divide("compressed_bytes", "n_bytes")
 
 
+def _odd_chunks(chunk_band: tuple[float, float]) -> Column:
+    return F.size(F.filter("chunk_sizes", lambda size: ~(size / CHUNK_BYTES).between(*chunk_band)))
+
+
+def _chunked_bytes() -> Column:
+    return F.size("chunk_sizes").cast("bigint") * CHUNK_BYTES
+
+
+def _rounded_length(size: Column) -> Column:
+    return F.round(F.log2(size) * 16) / 16
+
+
+def _at_chunk_length(*curves: tuple[float, ...]) -> tuple[float, ...]:
+    return tuple(float(np.interp(np.log2(CHUNK_BYTES), KNOTS, limits)) for limits in curves)
+
+
 def _usual_ratio(lengths: np.ndarray) -> np.ndarray:
     return 0.36 + 5.5 / np.sqrt(2**lengths)
 
@@ -177,6 +206,45 @@ def _fit_ratio_band(
     return band
 
 
+def _fit_chunk_band(
+    chunked: DataFrame, of_whole_texts: tuple[float, float], tail: float, margin: float
+) -> tuple[float, float]:
+    """The band of the texts' chunks. It starts from the band of whole texts that are as long as a chunk."""
+    cells = _histogram(chunked.select(F.explode("chunk_sizes").alias("size")), F.col("size") / CHUNK_BYTES)
+    if not cells.size:
+        return of_whole_texts
+    fitted = _quantile(*cells, tail) * (1 - margin), _quantile(*cells, 1 - tail) * (1 + 3 * margin)
+    return tuple(_blend(fitted, of_whole_texts, chunked.count()).tolist())
+
+
+def _fit_odd_share(chunked: DataFrame, chunk_band: tuple[float, float], tail: float) -> tuple[float, ...]:
+    """The share of odd chunks that only ``tail`` of the texts of similar length exceed.
+
+    A long text has many chances of an odd chunk, so it may always have as many as chance would give it at
+    the rate of all the chunks. That rate is taken to be above zero even if none of them is odd.
+    """
+    n_chunks, n_odd, default = F.size("chunk_sizes"), _odd_chunks(chunk_band), default_bands().odd_share
+    cells = _histogram(chunked, _rounded_length(_chunked_bytes()), F.ceil(1000 * n_odd / n_chunks) / 1000)
+    if not cells.size:
+        return default
+    lengths, shares, counts = cells
+    rate = chunked.agg((F.sum(n_odd) + 1) / (F.sum(n_chunks) + 2)).first()[0]
+
+    def share_at(knot: float) -> float:
+        chunks = max(2**knot / CHUNK_BYTES, 1)
+        seen = chunks * _quantile(shares, _weights_at(knot, lengths, counts), 1 - tail)
+        # Half a chunk more puts the limit between two counts, where interpolation can't tip it.
+        return (max(seen, _poisson_quantile(rate * chunks, 1 - tail)) + 0.5) / chunks
+
+    return tuple(_blend([share_at(knot) for knot in KNOTS], default, counts.sum()).tolist())
+
+
+def _poisson_quantile(mean: float, share: float) -> float:
+    events = np.arange(int(mean + 10 * np.sqrt(mean)) + 20)
+    log_odds = events * np.log(mean) - np.cumsum(np.log(np.maximum(events, 1)))
+    return _quantile(events, np.exp(log_odds - log_odds.max()), share)
+
+
 def _weights_at(knot: float, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts * np.exp(-np.abs(lengths - knot) / POOLING_DOUBLINGS)
 

@@ -91,6 +91,38 @@ def test_a_few_trusted_texts_set_the_band_even_for_much_longer_ones(spark):
     assert tuples(judge_quality(measured, bands), "doc_id", "reason") == list(enumerate(reasons))
 
 
+def test_long_texts_that_are_only_partly_junk_go_by_their_chunks(spark):
+    bands = fit_bands(measure_documents(documents(spark, [prose(seed, 200 + 10 * seed) for seed in range(150)])))
+    good = prose(1000, 15_000)
+    cases = {
+        good: None,
+        f"{good} {noise(15)}": None,
+        f"{good} {noise(200)}": "odd_chunks",
+        f"{noise(500)} {good} {listing(300)}": "odd_chunks",
+    }
+    judged = judge_quality(measure_documents(documents(spark, list(cases))), bands)
+    assert tuples(judged, "doc_id", "reason") == list(enumerate(cases.values()))
+
+
+def test_the_chunk_band_comes_from_chunks_when_no_trusted_text_is_that_short(spark):
+    bands = fit_bands(measure_documents(documents(spark, [prose(seed, 3000) for seed in range(100)])))
+    good = prose(1000, 3000)
+    partly_marked = " ".join(f"{word}***" if 1000 < i < 1400 else word for i, word in enumerate(good.split()))
+    judged = judge_quality(measure_documents(documents(spark, [good, partly_marked])), bands)
+    assert tuples(judged, "doc_id", "reason") == [(0, None), (1, "odd_chunks")]
+
+
+def test_odd_chunks_are_allowed_at_the_lengths_where_trusted_texts_have_them(spark):
+    def with_attachment(seed: int, scale: int) -> str:
+        return f"{noise(33 * scale)} {prose(seed, 400 * scale)}"
+
+    trusted = [prose(seed, 4000) for seed in range(150)] + [with_attachment(seed, 1) for seed in range(4)]
+    bands = fit_bands(measure_documents(documents(spark, trusted)))
+    only_chunks = bands._replace(low=default_bands().low, high=default_bands().high)
+    measured = measure_documents(documents(spark, [with_attachment(1000, 1), with_attachment(1000, 10)]))
+    assert tuples(judge_quality(measured, only_chunks), "doc_id", "reason") == [(0, None), (1, "odd_chunks")]
+
+
 def test_copies_and_empty_tables_leave_the_default_bands(spark):
     for texts in ([], [prose(1)] * 500):
         measured = measure_documents(documents(spark, texts))
