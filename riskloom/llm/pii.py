@@ -6,7 +6,11 @@ Gravano, 2000). A pattern is trusted if most of what it encloses is known to be
 else it encloses becomes known too, is masked wherever it appears, and vouches for further patterns.
 
 The graph holds each (pattern, identifier) pair once, so copies of a text prove nothing. All of it is
-Spark SQL. Texts are read twice: for their mentions, and to give them their spans.
+Spark SQL. Texts are read twice: for their mentions, and to give them their spans. Given seeds are
+looked up in a further reading.
+
+A value after a secret's cue, or equal to a given seed, is found whatever its form. Anywhere else a value
+needs a candidate's form and length, so that ``token: the`` doesn't mask every "the".
 """
 
 from dataclasses import dataclass
@@ -17,7 +21,16 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_text, bind, code_points, point_slice, running
 from riskloom.llm.documents import ROW_KEY, attach, row_key, whole_text
-from riskloom.llm.pii_rules import RULES, instance, mentions, rule_spans
+from riskloom.llm.pii_rules import (
+    RULES,
+    between_candidates,
+    instance,
+    mention,
+    mentions,
+    phrases,
+    piece_count,
+    rule_spans,
+)
 from riskloom.operators.joins import join_lookup
 from riskloom.sources.scratch import materialize
 
@@ -75,9 +88,10 @@ def mask_personal_data(
     return both.select(F.col("doc").withField("text", masked).alias("doc")).select("doc.*")
 
 
-def collect_mentions(docs: DataFrame) -> DataFrame:
-    """Store one row per possible identifier. It holds digests and contexts, not the values."""
-    return materialize(docs.select(*row_key("text"), F.inline(mentions(whole_text()))))
+def collect_mentions(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Store the mentions of possible identifiers and of ``seeds``. They hold digests and contexts, not the values."""
+    found = docs.select(*row_key("text"), F.inline(mentions(whole_text())))
+    return materialize(found if seeds is None else found.unionByName(_seed_mentions(docs, seeds)))
 
 
 def learn(found: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> Knowledge:
@@ -98,6 +112,17 @@ def learn(found: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap
     return Knowledge(patterns, known)
 
 
+def _seed_mentions(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every phrase that spells a seed. They are joined, so there may be any number of seeds."""
+    value = F.col("value")
+    wanted = materialize(seeds.select(instance(value).alias("instance"), piece_count(value).alias("pieces")))
+    counts = {1, *(row.pieces for row in wanted.select("pieces").where("pieces > 0").distinct().collect())}
+    found = docs.select(*row_key("text"), F.explode(phrases(whole_text(), sorted(counts))).alias("match"))
+    keys = {"instance": instance(F.col("match.value")), "place": F.xxhash64(*ROW_KEY, "match.start")}
+    spelled = join_lookup(found.withColumns(keys), wanted.select("instance").distinct(), ["instance"], "place")
+    return spelled.select(*ROW_KEY, F.inline(F.transform(F.array(between_candidates(F.col("match"))), mention)))
+
+
 def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
     per_kind = (
         join_lookup(graph, known, ["instance"], "pattern", "left")
@@ -130,7 +155,7 @@ def _likeliest_kinds(instances: DataFrame) -> DataFrame:
 
 def _known_mentions(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
     """For each document that mentions known identifiers, their spans."""
-    found = collect_mentions(docs)
+    found = collect_mentions(docs, seeds)
     places = found.select(*ROW_KEY, "instance", "start", "end", F.xxhash64(*ROW_KEY, "start").alias("place"))
     known = join_lookup(places, learn(found, seeds, settings).instances, ["instance"], "place")
     return materialize(known.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end", "kind")).alias("known")))
@@ -148,7 +173,12 @@ def _merge(by_rules: Column, known: Column) -> Column:
     def tagged(spans: Column, learned: bool) -> Column:
         return F.transform(
             F.coalesce(spans, F.array()),
-            lambda span: F.struct(span.start.alias("start"), F.lit(learned).alias("learned"), span.alias("span")),
+            lambda span: F.struct(
+                span.start.alias("start"),
+                F.lit(learned).alias("learned"),
+                (-span.end).alias("longest_first"),
+                span.alias("span"),
+            ),
         )
 
     def uncovered(entries: Column) -> Column:

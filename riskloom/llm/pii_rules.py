@@ -4,14 +4,14 @@ The patterns are possessive and only start where a run of their characters start
 their plain forms would, but in linear time and without recursion, however long a run is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import bind, running
+from riskloom.llm.arrays import as_text, bind, code_points, point_slice, running
 
 
 class Rule(NamedTuple):
@@ -56,9 +56,14 @@ RULES = (
 # Credentials: the published prefixes of access keys, and the words that introduce a secret value.
 SECRET = "secret"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}"
-SECRET_CUE = r"""(password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?$"""
-
-# A possible identifier: an access key, digits in groups, or a token that holds a digit or an "@".
+SECRET_CUE = r"""(?i:password|passwd|secret|token|api(?:\s++|[_-])?key)["']?\s*+[=:]\s*+["']?+"""
+# The value fills its quotes. A bare one ends at white space, less closing punctuation, and is neither
+# the rest of an operator such as "==" nor the next cue.
+_QUOTED_VALUE = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'")
+_BARE_VALUE = rf"""(?!["']|[=>]++\s|[^\s=:]*{SECRET_CUE})\S*[^\s"',;.)\]}}]"""
+CUED_SECRET = f"{SECRET_CUE}(?:{_QUOTED_VALUE}|{_BARE_VALUE})"
+
+# A possible identifier by its form alone: an access key, digits in groups, or a token with a digit or an "@".
 CANDIDATE = (
     r"(?<![\p{L}\p{N}._%+/-])(?:"
     + ACCESS_KEY
@@ -69,6 +74,8 @@ MIN_CANDIDATE_CHARS = 7
 CONTEXT_CHARS = 48
 
 _WORD, _BETWEEN_WORDS = r"\p{L}++", r"\P{L}*+"
+# Any value is a run of these pieces, with only white space and grouping marks between them.
+_PIECE = r"[\p{L}\p{M}\p{N}]++|[^\s()-]"
 
 
 def rule_spans(text: Column) -> Column:
@@ -87,27 +94,63 @@ def rule_spans(text: Column) -> Column:
 
 
 def mentions(text: Column) -> Column:
-    """Every possible identifier in the text, or null if there is plainly none.
+    """The ``mention`` of everything in the text that has an identifier's form or follows a secret's cue."""
+    candidates = F.filter(_matches(text, CANDIDATE), lambda match: match.end - match.start >= MIN_CANDIDATE_CHARS)
+    by_form = F.when(text.rlike("[0-9@_]") | text.contains("AKIA"), candidates)
+    by_cue = F.when(text.contains("=") | text.contains(":"), F.transform(_matches(text, CUED_SECRET), _without_cue))
+    return F.array_distinct(F.transform(F.flatten(F.array_compact(F.array(by_form, by_cue))), mention))
+
+
+def mention(match: Column) -> Column:
+    """Describe a possible identifier.
 
-    Each has its ``start`` and ``end``, its ``instance``, the lexical ``patterns`` it appears in, such
+    It has its ``start`` and ``end``, its ``instance``, the lexical ``patterns`` it appears in, such
     as ``me at {number}``, and a ``seed_kind`` if a rule vouches for it.
     """
+    before, after = (F.regexp_replace(F.lower(side), r"\s++", " ") for side in _context(match))
+    return F.struct(
+        match.start.alias("start"),
+        match.end.alias("end"),
+        instance(match.value).alias("instance"),
+        bind(before, lambda left: _patterns(left, _slot(match.value), after)).alias("patterns"),
+        _seed_kind(match.value, before).alias("seed_kind"),
+    )
 
-    def describe(match: Column) -> Column:
-        before, after = (
-            F.regexp_replace(F.lower(side), r"\s++", " ")
-            for side in (F.right(match.before, F.lit(CONTEXT_CHARS)), F.left(match.after, F.lit(CONTEXT_CHARS)))
-        )
-        return F.struct(
-            match.start.alias("start"),
-            match.end.alias("end"),
-            instance(match.value).alias("instance"),
-            bind(before, lambda left: _patterns(left, _slot(match.value), after)).alias("patterns"),
-            _seed_kind(match.value, before).alias("seed_kind"),
-        )
 
-    candidates = F.filter(_matches(text, CANDIDATE), lambda match: match.end - match.start >= MIN_CANDIDATE_CHARS)
-    return F.when(text.rlike("[0-9@_]") | text.contains("AKIA"), F.transform(candidates, describe))
+def piece_count(value: Column) -> Column:
+    """How many words, numbers and signs the value is made of."""
+    return F.regexp_count(value, F.lit(_PIECE))
+
+
+def phrases(text: Column, piece_counts: Sequence[int]) -> Column:
+    """A match for every run of so many pieces, whatever its form, to look known values up by."""
+
+    def of_pieces(pieces: Column, points: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return as_text(point_slice(points, start, end - start))
+
+        def phrase(start: Column, end: Column) -> Column:
+            return F.struct(
+                between(start, end).alias("value"),
+                start.alias("start"),
+                end.alias("end"),
+                between(F.greatest(start - CONTEXT_CHARS, F.lit(0)), start).alias("before"),
+                between(end, end + CONTEXT_CHARS).alias("after"),
+            )
+
+        def starting_at(piece: Column, i: Column) -> Column:
+            fitting = F.filter(F.lit(list(piece_counts)), lambda count: i + count <= F.size(pieces))
+            return F.transform(fitting, lambda count: phrase(piece.start, pieces[i + count - 1].end))
+
+        return F.flatten(F.transform(pieces, starting_at))
+
+    return bind(_matches(text, _PIECE), lambda pieces: bind(code_points(text), lambda at: of_pieces(pieces, at)))
+
+
+def between_candidates(match: Column) -> Column:
+    """End a match's context at the candidates on either side, as the context of a candidate ends."""
+    before, after = (F.split(side, CANDIDATE) for side in _context(match))
+    return match.withField("before", F.element_at(before, -1)).withField("after", after[0])
 
 
 def instance(value: Column) -> Column:
@@ -140,6 +183,26 @@ def _matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
+def _without_cue(with_cue: Column) -> Column:
+    """Narrow a match of ``CUED_SECRET`` to the value; the cue becomes its context."""
+
+    def narrowed(match: Column) -> Column:
+        cue = F.regexp_extract(match.value, SECRET_CUE, 0)
+        return F.struct(
+            F.substr(match.value, F.length(cue) + 1).alias("value"),
+            (match.start + F.length(cue)).alias("start"),
+            match.end.alias("end"),
+            F.concat(match.before, F.regexp_replace(cue, r"\s++", " ")).alias("before"),
+            match.after.alias("after"),
+        )
+
+    return bind(between_candidates(with_cue), narrowed)
+
+
+def _context(match: Column) -> tuple[Column, Column]:
+    return F.right(match.before, F.lit(CONTEXT_CHARS)), F.left(match.after, F.lit(CONTEXT_CHARS))
+
+
 def _slot(value: Column) -> Column:
     """The value's rough shape. It is kept rough so that a pattern also fits formats no seed has."""
     return F.when(value.contains("@"), "{address}").when(value.rlike(r"\p{L}"), "{code}").otherwise("{number}")
@@ -159,4 +222,4 @@ def _patterns(before: Column, slot: Column, after: Column) -> Column:
 
 def _seed_kind(value: Column, before: Column) -> Column:
     by_rule = [F.when(value.rlike(f"^{rule.pattern}$") & rule.passes(value), rule.kind) for rule in RULES]
-    return F.coalesce(*by_rule, F.when(value.rlike(f"^(?:{ACCESS_KEY})$") | before.rlike(SECRET_CUE), SECRET))
+    return F.coalesce(*by_rule, F.when(value.rlike(f"^(?:{ACCESS_KEY})$") | before.rlike(f"{SECRET_CUE}$"), SECRET))

@@ -91,6 +91,31 @@ def test_given_seeds_start_a_new_kind(spark):
     assert found_values(spark, texts, seeds=seeds)[-1] == [("patient", "PX-100004")]
 
 
+def test_any_value_after_a_cue_is_a_secret(spark):
+    cases = {
+        'password = "abc123"': ["abc123"],
+        "😀 PASSWD: swordfish, API key=x.": ["swordfish", "x"],
+        "oauth2_token=abc": ["abc"],
+        "secret = 'horse1234 battery staple!'": ["horse1234 battery staple!"],
+        r'{"secret": {"password": "a\"b", "token": ""}}': [r"a\"b"],
+        "token=pa$$w0rd! next": ["pa$$w0rd!"],
+        "if token == other, a swordfish has no password:": [],
+    }
+    assert found_values(spark, list(cases)) == [[("secret", value) for value in values] for values in cases.values()]
+
+
+def test_given_seeds_are_found_whatever_their_form(spark):
+    given = [("patient", "PX-123"), ("name", "Zoë"), ("name", "Ann O'Nym"), ("name", "")]
+    cases = {
+        "😀 PX-123, or px123": [("patient", "PX-123"), ("patient", "px123")],
+        "ZOË met Ann O'Nym": [("name", "ZOË"), ("name", "Ann O'Nym")],
+        "PX-1234, PX-12, Zoës and Ann": [],
+        "": [],
+    }
+    seeds = table(spark, given, "kind string, value string")
+    assert found_values(spark, list(cases), seeds=seeds) == list(cases.values())
+
+
 def test_masking_keeps_every_row_and_column_and_all_clean_text(spark):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     cases = {
