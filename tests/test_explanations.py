@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import explanations
+from riskloom.models import explanations, shapley
 from riskloom.models.shapley import base_value, contributions
 from riskloom.models.store import stored_model
 from riskloom.models.trees import Node, TreeModel, running_margins
@@ -67,6 +67,21 @@ def test_batch_results_equal_brute_force_for_any_tree_size(splits):
     np.testing.assert_allclose(base_value(model) + found.sum(axis=1), margins, atol=1e-12)
 
 
+def test_splits_that_large_trees_share_are_worked_out_once(monkeypatch):
+    rng, names = random.Random(0), tuple("abcdefg")
+    tree = random_tree(rng, list(names), 100)
+    batch = {name: np.array([rng.uniform(-2, 2) for _ in range(6_000)]) for name in names}
+    tested, goes_left = [], shapley.goes_left
+    monkeypatch.setattr(shapley, "goes_left", lambda node, rows: tested.append(node) or goes_left(node, rows))
+
+    alone = TreeModel(names, 0.0, (tree,))
+    of_one, tests_for_one = contributions(alone, batch), len(tested)
+    *_, margins = running_margins(alone, batch)
+    np.testing.assert_allclose(base_value(alone) + of_one.sum(axis=1), margins, atol=1e-12)
+    np.testing.assert_allclose(contributions(alone._replace(trees=(tree,) * 20), batch), 20 * of_one, atol=1e-12)
+    assert len(tested) == 2 * tests_for_one
+
+
 def test_holdout_contributions_add_up_and_equal_brute_force(spark, small_data_dir):
     found = queries.shapley_contributions(spark, small_data_dir).toPandas()
     predictions = run_sql(HOLDOUT_PREDICTIONS, small_data_dir).to_pandas()
