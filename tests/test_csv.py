@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +140,26 @@ def test_records_may_span_lines_and_blocks_but_a_quote_must_close(spark, tmp_pat
     assert part.read_bytes().decode().replace(",z\n", "\n", 5) == good
 
 
+def test_only_the_numbers_of_opening_and_closing_lines_are_put_in_order(spark, monkeypatch):
+    records = ["a,b", *['1,"x"'] * 500, '2,"open\n\n""shut"" here"', '3,"never shut', "4,y"]
+    numbered = [("file", *line) for line in enumerate("\n".join(records).split("\n"))]
+    ordered, order = [], csv_records.with_ordered_columns
+    monkeypatch.setattr(csv_records, "with_ordered_columns", lambda *given: ordered.append(given[0]) or order(*given))
+    joined = csv_records.join_quoted_lines(table(spark, numbered, "file_id string, line_no long, line_text string"))
+    assert [row.line_text for row in joined.orderBy("line_no").collect()] == records
+    assert [tuples(rows) for rows in ordered] == [[("file", 501), ("file", 503), ("file", 504)]]
+
+
+def test_every_short_line_splits_as_the_grammar_says_even_in_broken_utf8(spark):
+    lines = [bytes(line) for size in range(1, 7) for line in product(b'a,"\xe9', repeat=size)]
+    rows = spark.createDataFrame([(line,) for line in lines], "line binary")
+    field = r'("([^"]|"")*"|[^,"]*)'
+    for line, found in rows.select("line", csv_fields.split_fields(F.col("line").cast("string"))).collect():
+        text = line.decode(errors="replace")
+        expected = next(csv.reader([text])) if re.fullmatch(f"{field}(,{field})*", text) else None
+        assert (found and [part.replace('""', '"') for part in found]) == expected
+
+
 def test_a_long_file_is_written_in_headed_parts_with_short_lines_padded(spark, tmp_path):
     text = csv_text([{"Time": time} for time in range(24)], [*MEASURE_HEADERS, "Memo"]) + "24,2"
     rows = [("long", number, line) for number, line in enumerate(text.splitlines())]
