@@ -100,9 +100,10 @@ def _curve_figures() -> list[Column]:
     frauds, others = (F.coalesce(F.sum(name), F.lit(0)) for name in ("frauds", "others"))
     both_classes = (frauds > 0) & (others > 0)
     pairs_won = F.expr("sum(others * (tp - frauds / 2))")
+    # Decimals add up alike in any order, so equal curves tie exactly however their points are shared out.
     precision_sum = F.expr(
-        "sum(frauds * (try_divide(tp, tp + fp)"
-        " + coalesce(try_divide(tp - frauds, tp + fp - frauds - others), 1D)) / 2)"
+        "double(sum(CAST(frauds * (try_divide(tp, tp + fp)"
+        " + coalesce(try_divide(tp - frauds, tp + fp - frauds - others), 1D)) / 2 AS decimal(38, 20))))"
     )
     return [
         (frauds + others).alias("row_count"),
