@@ -7,8 +7,9 @@ is refused once that has been replaced.
 """
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from riskloom.errors import ModelError
 from riskloom.models.calibration import CalibratedModel
 from riskloom.models.inference import MAX_MODEL_NODES, require_shippable
 from riskloom.models.sigmoids import Sigmoid
-from riskloom.models.trees import Node, TreeModel
+from riskloom.models.trees import Node, Tree, TreeModel
 from riskloom.sources.commits import CommittedTable
 from riskloom.sources.tables import read_table
 
@@ -53,8 +54,19 @@ _SAVED_MODEL = pa.schema(
 def _model_from(record: dict) -> TreeModel:
     if not record.get("feature_names") or record.get("trees") is None:
         raise ModelError("A stored model lacks its trees or its feature names")
-    trees = tuple(tuple(Node(**node) for node in tree) for tree in record["trees"])
-    return TreeModel(tuple(record["feature_names"]), record["base_margin"], trees)
+    return TreeModel(tuple(record["feature_names"]), record["base_margin"], record["trees"])
+
+
+def _trees_from(saved: pa.ListArray) -> tuple[Tree, ...]:
+    """Build nodes from whole columns of their fields, since Arrow is slow to hand out single values."""
+    fields = []
+    for name in Node._fields:
+        column = saved.flatten().field(name)
+        values = np.full(len(column), None)
+        values[np.asarray(column.is_valid())] = np.asarray(column.drop_null())
+        fields.append(values)
+    nodes = map(Node._make, zip(*fields))
+    return tuple(tuple(islice(nodes, size)) for size in saved.value_lengths().to_pylist())
 
 
 def _save(spark: SparkSession, path: str, records: list[dict]) -> None:
@@ -66,7 +78,11 @@ def _load(spark: SparkSession, path: str) -> list[dict]:
     table = CommittedTable(spark, path)
     if not table.commits():
         raise ModelError(f"There is no completely saved model at {path}")
-    return table.latest().toArrow().to_pylist()
+    saved = table.latest().toArrow()
+    records = saved.select([name for name in saved.column_names if name != "trees"]).to_pylist()
+    for record, trees in zip(records, saved["trees"] if "trees" in saved.column_names else ()):
+        record["trees"] = _trees_from(trees.values) if trees.is_valid else None
+    return records
 
 
 def save_model(
