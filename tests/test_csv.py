@@ -13,10 +13,11 @@ from riskloom.functions import csv_fields
 from riskloom.plans.ingestion import load_csv_folder, read_csv_folder
 from riskloom.plans.reporting import report_on_deliveries
 from riskloom.schema import DELIVERY_SCHEMA
-from riskloom.sources import csv_records
+from riskloom.sources import csv_reader, csv_records
 from riskloom.sources.csv_columns import MEASURE_HEADERS
 from riskloom.sources.csv_reader import parse_transactions, with_row_ids
 from riskloom.sources.csv_writer import write_annotated_files
+from riskloom.sources.scratch import materialize
 from riskloom.sources.text_files import read_lines
 from tests.support import INF, START, csv_text, settings, table, tuples
 
@@ -107,6 +108,29 @@ def test_loading_binds_by_name_and_reports_rejected_files(spark, tmp_path):
         load_csv_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
 
 
+def typing_step(lines, monkeypatch):
+    """The rows that ``parse_transactions`` stores as typed lines, before they are stored."""
+    stored = []
+    monkeypatch.setattr(csv_reader, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    parse_transactions(lines)
+    return next(rows for rows in stored if "amount" in rows.columns)
+
+
+def test_the_code_that_types_lines_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "a.csv").write_text(csv_text([{}]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        typing_step(read_lines(spark, str(tmp_path)), monkeypatch).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
+def test_one_large_file_among_small_ones_is_typed_by_many_tasks(spark, tmp_path, monkeypatch):
+    for number, size in enumerate([4_000, *[10] * 20]):
+        (tmp_path / f"{number}.csv").write_text(csv_text([{}] * size))
+    typed = typing_step(read_lines(spark, str(tmp_path)), monkeypatch)
+    sizes = [size for _, size in typed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_200 and max(sizes) < 1_500
+
+
 def test_records_may_span_lines_and_blocks_but_a_quote_must_close(spark, tmp_path, monkeypatch, as_if_huge):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 2_000)
     inbox, names = tmp_path / "in", ["Memo", *MEASURE_HEADERS, "Note"]

@@ -12,6 +12,7 @@ from riskloom.operators.ordering import (
     Total,
     attach_in_order,
     group_size,
+    in_key_ranges,
     row_number,
     segment_number,
     with_ordered_columns,
@@ -110,6 +111,16 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, h
         assert largest_task_share(joined) < 0.2
 
 
+def test_key_ranges_ascend_and_work_out_the_other_columns_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    text = F.udf(lambda number: calls.add(1) or str(number))
+    rows = spark.range(4_000).select(F.expr("id % 3 AS team"), F.expr("nullif(id, 1) AS key"), text("id").alias("text"))
+    ranged = in_key_ranges(rows, ["team", "key"])
+    found = [int(row.text) for row in ranged.sortWithinPartitions("team", "key").collect()]
+    assert found == sorted(range(4_000), key=lambda number: number % 3) and calls.value == 4_000
+    assert ranged.columns == rows.columns and largest_task_share(ranged) < 0.4
+
+
 def test_broadcasting_depends_on_bytes_not_rows(spark):
     assert fits_broadcast(spark.range(100_000))
     assert not fits_broadcast(spark.range(40).selectExpr("array(repeat('x', 1000000)) AS text"))
